@@ -16,12 +16,24 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.config import BROADCAST_MAX_ROWS, CALENDAR_END, CALENDAR_START, UNKNOWN_KEY
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small table once and keep it (memory, spilling to disk) for reuse.
+
+    Used for dimensions, which every lookup and size check reads again; a
+    lost block is recomputed from its lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave the join to shuffle."""
     if df.limit(max_rows + 1).count() <= max_rows:

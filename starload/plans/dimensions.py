@@ -26,6 +26,7 @@ from starload.functions.text import clean, clean_or, recode, strip_only
 from starload.operators.dedup import pick_per_key
 from starload.operators.history import scd2_refresh
 from starload.operators.keys import assign_keys, int_range_bucket, text_prefix_bucket
+from starload.operators.lookups import materialize
 from starload.operators.quality import split_by_constraints
 from starload.sources.readers import Sources
 from starload.sources.schemas import target_columns, target_schema
@@ -58,6 +59,7 @@ class LoadResult(NamedTuple):
 
     table: DataFrame
     quarantine: DataFrame
+    staged: DataFrame | None = None
 
 
 class RefreshResult(NamedTuple):
@@ -90,7 +92,9 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 
 def _typed_refresh(res, quarantine: DataFrame, table: str) -> RefreshResult:
-    return RefreshResult(_typed(res.dimension, table), _typed(res.inserted, table), _typed(res.closed, table), quarantine)
+    return RefreshResult(
+        materialize(_typed(res.dimension, table)), _typed(res.inserted, table), _typed(res.closed, table), quarantine
+    )
 
 
 def latest_extract(df: DataFrame) -> _dt.date:
@@ -134,7 +138,7 @@ def calendar_dimension(
         is_weekend("fecha").alias("es_fin_semana"),
         is_month_end("fecha").alias("es_fin_mes"),
     )
-    return _with_unknown(cal, "dim_tiempo", UNKNOWN_DAY)
+    return materialize(_with_unknown(cal, "dim_tiempo", UNKNOWN_DAY))
 
 
 # ----------------------------------------------------------------- operators
@@ -182,7 +186,7 @@ def operator_dimension_load(sources: Sources, extract: _dt.date | str | None = N
         order_by=[F.col("nk_id_operador")] + [F.col(c) for c in _OPERATOR_ATTRS],
         bucket=text_prefix_bucket(F.col("nk_id_operador")),
     )
-    return LoadResult(_with_unknown(keyed, "dim_operador", UNKNOWN_OPERATOR), split.quarantined)
+    return LoadResult(materialize(_with_unknown(keyed, "dim_operador", UNKNOWN_OPERATOR)), split.quarantined, rows)
 
 
 def operator_source_for_refresh(sources: Sources, extract: _dt.date) -> tuple[DataFrame, DataFrame]:
@@ -269,14 +273,15 @@ def tariff_dimension_load(sources: Sources, extract: _dt.date | str | None = Non
     """Full load of dim_tarifa from one extract (default: the latest), keeping source validity."""
     tarifas = sources.table("tarifas")
     extract = _day(extract) if extract else latest_extract(tarifas)
-    split = split_by_constraints(cleaned_tariffs(tarifas, extract), "dim_tarifa")
+    rows = cleaned_tariffs(tarifas, extract)
+    split = split_by_constraints(rows, "dim_tarifa")
     keyed = assign_keys(
         split.passed,
         key="sk_tarifa",
         order_by=[F.col("nk_id_tarifa"), F.col("tipo_trafico"), F.col("costo_unidad"), F.col("moneda")],
         bucket=int_range_bucket(F.col("nk_id_tarifa")),
     )
-    return LoadResult(_with_unknown(keyed, "dim_tarifa", UNKNOWN_TARIFF), split.quarantined)
+    return LoadResult(materialize(_with_unknown(keyed, "dim_tarifa", UNKNOWN_TARIFF)), split.quarantined, rows)
 
 
 def tariff_dimension_refresh_from(
@@ -344,7 +349,7 @@ def rate_dimension_load(sources: Sources, started_before: _dt.date | str | None
         order_by=[F.col("nk_id_tasa")],
         bucket=int_range_bucket(F.col("nk_id_tasa")),
     )
-    return LoadResult(_with_unknown(keyed, "dim_tasa_cambio", UNKNOWN_RATE), split.quarantined)
+    return LoadResult(materialize(_with_unknown(keyed, "dim_tasa_cambio", UNKNOWN_RATE)), split.quarantined, rows)
 
 
 def latest_rate_per_pair(rates: DataFrame) -> DataFrame:

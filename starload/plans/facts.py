@@ -39,6 +39,7 @@ from starload.sources.schemas import USAGE_FEEDS, target_columns
 class FactResult(NamedTuple):
     table: DataFrame
     quarantine: DataFrame
+    staged: DataFrame | None = None
 
 
 class Dims(NamedTuple):
@@ -149,7 +150,7 @@ def _usage_measures(feeds: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(df: DataFrame, start: int, order: list[str], day: str) -> DataFrame:
+def number_facts(df: DataFrame, start: int, order: list[str], day: str) -> DataFrame:
     return assign_keys(
         df,
         key="id_hecho",
@@ -174,21 +175,27 @@ def sdr_usd_interval_segments(tasa: DataFrame, merge: bool = True) -> DataFrame:
     return closed_interval_segments(rows, "fecha_desde", "fecha_hasta", "sk_tasa", unit="micro", merge=merge)
 
 
-def usage_fact_rows(sources: Sources, dims: Dims, registered_before=None, with_ids: bool = True) -> FactResult:
+def usage_fact_rows(
+    sources: Sources, dims: Dims, registered_before=None, with_ids: bool = True, keep_all: bool = False
+) -> FactResult:
     """Full-load usage facts: one per feed row, keys by plain lookup and as-of rate.
 
     Returns facts cast to the warehouse types and the rows set aside (values
-    that overflow the warehouse decimals, days outside the calendar).
+    that overflow the warehouse decimals, days outside the calendar). With
+    ``keep_all`` every row is keyed and returned uncast, before quarantine.
     """
     staged = _usage_measures(usage_feeds(sources, registered_before))
     staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"]))
-    passed = staged.where(F.col("reason").isNull()).drop("reason")
-    if with_ids:
-        passed = _numbered(passed, 1, _USAGE_ORDER, "sk_fecha")
+    passed = staged.drop("reason") if keep_all else staged.where(F.col("reason").isNull()).drop("reason")
+    if with_ids and not keep_all:
+        passed = number_facts(passed, 1, _USAGE_ORDER, "sk_fecha")
     keyed = lookup_key(passed, clean("id_operador"), dims.operador, "nk_id_operador", "sk_operador")
     keyed = lookup_key(keyed, F.coalesce(F.col("id_tarifa_aplicada"), F.lit(-1)), dims.tarifa, "nk_id_tarifa", "sk_tarifa")
     keyed = range_lookup(keyed, F.col("fecha_hora"), sdr_rate_asof_segments(dims.tasa), ["sk_tasa"])
     keyed = keyed.withColumn("sk_tasa", F.coalesce(F.col("sk_tasa"), F.lit(-1)).cast("int"))
+    if keep_all:
+        cols = [c for c in target_columns("fact_roaming") if c != "id_hecho"]
+        return FactResult(keyed.select(*cols), staged.where(F.col("reason").isNotNull()), keyed.select(*cols))
     cols = [c for c in target_columns("fact_roaming") if with_ids or c != "id_hecho"]
     fact = keyed.select(*[_cast_fact(c, "fact_roaming") for c in cols])
     return FactResult(fact, staged.where(F.col("reason").isNotNull()))
@@ -246,7 +253,7 @@ def usage_fact_increment(
     feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= F.lit(_day_after_mark(mark)).cast("timestamp_ntz"))
     staged = _usage_measures(feeds)
     staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"]))
-    passed = _numbered(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _USAGE_ORDER, "sk_fecha")
+    passed = number_facts(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _USAGE_ORDER, "sk_fecha")
     day = F.to_date("fecha_hora")
     keyed = version_lookup(passed, F.col("id_operador"), day, dims.operador, "nk_id_operador", "sk_operador",
                            "fecha_inicio_vigencia", "fecha_fin_vigencia")
@@ -272,8 +279,13 @@ _SHIP_ORDER = ["id_log", "fecha_registro", "nombre_archivo"]
 _SHIP_CHECKED = ["sk_fecha_creacion", "sk_fecha_envio", "estado_envio", "monto_total_sdr"]
 
 
-def shipment_fact_rows(sources: Sources, dims: Dims, registered_before=None, with_ids: bool = True) -> FactResult:
-    """Full-load shipment facts: one per log row, cleaned status, plain operator lookup."""
+def shipment_fact_rows(
+    sources: Sources, dims: Dims, registered_before=None, with_ids: bool = True, keep_all: bool = False
+) -> FactResult:
+    """Full-load shipment facts: one per log row, cleaned status, plain operator lookup.
+
+    With ``keep_all`` every row is keyed and returned uncast, before quarantine.
+    """
     log = shipment_log(sources, registered_before)
     staged = log.select(
         *_SHIP_ORDER,
@@ -287,10 +299,13 @@ def shipment_fact_rows(sources: Sources, dims: Dims, registered_before=None, wit
         F.lit(1).alias("cantidad_envios"),
     )
     staged = staged.withColumn("reason", first_violation("fact_envio_tap", _SHIP_CHECKED, skip=["NOT_NULL"]))
-    passed = staged.where(F.col("reason").isNull()).drop("reason")
-    if with_ids:
-        passed = _numbered(passed, 1, _SHIP_ORDER, "sk_fecha_creacion")
+    passed = staged.drop("reason") if keep_all else staged.where(F.col("reason").isNull()).drop("reason")
+    if with_ids and not keep_all:
+        passed = number_facts(passed, 1, _SHIP_ORDER, "sk_fecha_creacion")
     keyed = lookup_key(passed, clean("id_operador"), dims.operador, "nk_id_operador", "sk_operador")
+    if keep_all:
+        cols = [c for c in target_columns("fact_envio_tap") if c != "id_hecho"]
+        return FactResult(keyed.select(*cols), staged.where(F.col("reason").isNotNull()), keyed.select(*cols))
     cols = [c for c in target_columns("fact_envio_tap") if with_ids or c != "id_hecho"]
     return FactResult(keyed.select(*[_cast_fact(c, "fact_envio_tap") for c in cols]), staged.where(F.col("reason").isNotNull()))
 
@@ -321,7 +336,7 @@ def shipment_fact_increment(
         F.lit(1).alias("cantidad_envios"),
     )
     staged = staged.withColumn("reason", first_violation("fact_envio_tap", _SHIP_CHECKED, skip=["NOT_NULL"]))
-    passed = _numbered(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _SHIP_ORDER, "sk_fecha_creacion")
+    passed = number_facts(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _SHIP_ORDER, "sk_fecha_creacion")
     keyed = version_lookup(passed, F.col("id_operador"), F.to_date("fecha_creacion"), dims.operador, "nk_id_operador",
                            "sk_operador", "fecha_inicio_vigencia", "fecha_fin_vigencia")
     out = keyed.select(*[_cast_fact(c, "fact_envio_tap") for c in target_columns("fact_envio_tap")])

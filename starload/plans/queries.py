@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.config import OPEN
+from starload.plans import checks
 from starload.plans import dimensions as dims_
+from starload.plans import legacy
 from starload.plans import history_reports as hist
 from starload.plans import replay as rep
 from starload.plans import reports
@@ -346,3 +348,48 @@ def warehouse_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.initial_load(s, where)
     wh.refresh(s, where, wh.DEFAULT_REFRESH)
     return wh.star_key_check(read_star(spark, where))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.quarantine_summary(Sources(spark, source_dir))
+
+
+def warehouse_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.warehouse_column_check(Sources(spark, source_dir))
+
+
+def warehouse_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.warehouse_reference_check(Sources(spark, source_dir))
+
+
+def usage_during_suspension(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    history = rep.operator_history_replay(s, new_run_dir(spark, "operator_history_replay"))
+    return checks.usage_during_suspension(s, history)
+
+
+def expired_tariff_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.expired_tariff_usage(Sources(spark, source_dir))
+
+
+# ----------------------------------------------------------------- earlier design
+
+
+def v1_operator_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.v1_operator_dimension(Sources(spark, source_dir)).table
+
+
+def v1_tariff_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.v1_tariff_dimension(Sources(spark, source_dir))
+
+
+def v1_status_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.v1_status_dimension(Sources(spark, source_dir))
+
+
+def v1_usage_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.v1_usage_fact(Sources(spark, source_dir)).table
+
+
+def v1_shipment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.v1_shipment_fact(Sources(spark, source_dir))
