@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.config import OPEN
-from starload.plans import checks
+from starload.plans import analytics, checks
 from starload.plans import dimensions as dims_
 from starload.plans import legacy
 from starload.plans import history_reports as hist
@@ -393,3 +393,14 @@ def v1_usage_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def v1_shipment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return legacy.v1_shipment_fact(Sources(spark, source_dir))
+
+
+# ----------------------------------------------------------------- predictive
+
+
+def shipment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shipment_failure_model(Sources(spark, source_dir), new_run_dir(spark, "shipment_failure_model"))
+
+
+def traffic_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.traffic_forecast(Sources(spark, source_dir))
