@@ -183,6 +183,29 @@ def range_lookup(
     return joined.drop(*drop)
 
 
+def version_segments(dim: DataFrame, nk: str, sk: str, start: str, end: str) -> DataFrame:
+    """Disjoint day segments of a type-2 dimension per natural key, highest key winning overlaps.
+
+    Columns ``__vk`` (natural key), ``seg_start``, ``seg_end`` (exclusive) and ``__vsk``.
+    """
+    segs = closed_interval_segments(dim, start, end, sk, unit="day", keys=[nk], merge=True)
+    return segs.select(F.col(nk).alias("__vk"), "seg_start", "seg_end", F.col(sk).alias("__vsk"))
+
+
+def segment_lookup(fact: DataFrame, fact_key: Column, day: Column, segments: DataFrame, out: str) -> DataFrame:
+    """Attach the key of the version segment holding ``day`` for ``fact_key``; -1 if none."""
+    staged = fact.withColumn("__fk", fact_key).withColumn("__fday", day)
+    cond = (
+        (F.col("__fk") == F.col("__vk"))
+        & (F.col("__fday") >= F.col("seg_start"))
+        & (F.col("__fday") < F.col("seg_end"))
+    )
+    joined = staged.join(sized_broadcast(segments), cond, "left")
+    return joined.withColumn(out, F.coalesce(F.col("__vsk"), F.lit(UNKNOWN_KEY)).cast("int")).drop(
+        "__fk", "__fday", "__vk", "seg_start", "seg_end", "__vsk"
+    )
+
+
 def version_lookup(
     fact: DataFrame,
     fact_key: Column,
@@ -196,17 +219,4 @@ def version_lookup(
 ) -> DataFrame:
     """Point-in-time lookup: the highest ``sk`` whose ``nk`` equals the fact key and whose
     ``[start, end]`` (dates, both ends included) holds ``day``; -1 if none."""
-    out = out or sk
-    segs = closed_interval_segments(dim, start, end, sk, unit="day", keys=[nk], merge=True)
-    segs = segs.select(F.col(nk).alias("__vk"), "seg_start", "seg_end", F.col(sk).alias("__vsk"))
-    segs = sized_broadcast(segs)
-    staged = fact.withColumn("__fk", fact_key).withColumn("__fday", day)
-    cond = (
-        (F.col("__fk") == F.col("__vk"))
-        & (F.col("__fday") >= F.col("seg_start"))
-        & (F.col("__fday") < F.col("seg_end"))
-    )
-    joined = staged.join(segs, cond, "left")
-    return joined.withColumn(out, F.coalesce(F.col("__vsk"), F.lit(UNKNOWN_KEY)).cast("int")).drop(
-        "__fk", "__fday", "__vk", "seg_start", "seg_end", "__vsk"
-    )
+    return segment_lookup(fact, fact_key, day, version_segments(dim, nk, sk, start, end), out or sk)

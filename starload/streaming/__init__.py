@@ -1,0 +1,15 @@
+"""Structured Streaming jobs: continuous fact loads and stateful reports."""
+
+from starload.streaming.aggregates import daily_totals_watermarked, hourly_operator_traffic, shipment_retry_alerts
+from starload.streaming.loads import load_shipment_stream, load_usage_stream
+from starload.streaming.sources import read_landing, usage_stream
+
+__all__ = [
+    "daily_totals_watermarked",
+    "hourly_operator_traffic",
+    "shipment_retry_alerts",
+    "load_shipment_stream",
+    "load_usage_stream",
+    "read_landing",
+    "usage_stream",
+]
