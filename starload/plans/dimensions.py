@@ -168,17 +168,24 @@ def cleaned_operators(operadores: DataFrame, pais: DataFrame, extract: _dt.date)
 _OPERATOR_ATTRS = ["nombre_operador", "status", "nk_id_pais", "nombre_pais", "prefijo_telefonico"]
 
 
-def operator_dimension_load(sources: Sources, extract: _dt.date | str | None = None) -> LoadResult:
+def operator_dimension_load(
+    sources: Sources, extract: _dt.date | str | None = None, one_row_per_key: bool = False
+) -> LoadResult:
     """Full load of dim_operador from one extract (default: the latest).
 
     Repeated source rows are kept; rows breaking column limits are set aside
     and take no key. Keys follow the natural key, then the other columns.
+    With ``one_row_per_key`` the source is prepared as for a refresh instead:
+    identical cleaned rows count once and carriers whose rows disagree are set
+    aside, so that every carrier starts with a single open version.
     """
     operadores, pais = sources.table("operadores"), sources.table("pais")
     extract = _day(extract) if extract else latest_extract(operadores)
-    rows = cleaned_operators(operadores, pais, extract).withColumns(
-        {"fecha_inicio_vigencia": _lit_date(DAWN), "fecha_fin_vigencia": _lit_date(OPEN)}
-    )
+    if one_row_per_key:
+        rows, quarantine = operator_source_for_refresh(sources, extract)
+    else:
+        rows = cleaned_operators(operadores, pais, extract)
+    rows = rows.withColumns({"fecha_inicio_vigencia": _lit_date(DAWN), "fecha_fin_vigencia": _lit_date(OPEN)})
     split = split_by_constraints(rows, "dim_operador")
     keyed = assign_keys(
         split.passed,
@@ -186,7 +193,8 @@ def operator_dimension_load(sources: Sources, extract: _dt.date | str | None = N
         order_by=[F.col("nk_id_operador")] + [F.col(c) for c in _OPERATOR_ATTRS],
         bucket=text_prefix_bucket(F.col("nk_id_operador")),
     )
-    return LoadResult(materialize(_with_unknown(keyed, "dim_operador", UNKNOWN_OPERATOR)), split.quarantined, rows)
+    aside = quarantine if one_row_per_key else split.quarantined
+    return LoadResult(materialize(_with_unknown(keyed, "dim_operador", UNKNOWN_OPERATOR)), aside, rows)
 
 
 def operator_source_for_refresh(sources: Sources, extract: _dt.date) -> tuple[DataFrame, DataFrame]:

@@ -61,11 +61,15 @@ def extract_days(sources: Sources, table: str) -> list[_dt.date]:
 
 
 def operator_history_replay(sources: Sources, state_dir: str) -> DataFrame:
-    """Load the first operator extract, then refresh with every later extract in order."""
+    """Load the first operator extract, then refresh with every later extract in order.
+
+    The first extract is prepared like a refresh source (one row per carrier),
+    so every carrier holds at most one open version throughout.
+    """
     days = extract_days(sources, "operadores")
     return _stepwise(
         sources.spark, state_dir, "dim_operador", days,
-        lambda d: D.operator_dimension_load(sources, d).table,
+        lambda d: D.operator_dimension_load(sources, d, one_row_per_key=True).table,
         lambda dim, d: D.operator_dimension_refresh_from(dim, sources, d, d).table,
     )
 
@@ -111,7 +115,9 @@ def usage_monthly_replay(
     """Replay the monthly cycle: dimension refresh, then an incremental usage load, per run day."""
     spark = sources.spark
     sd = state_dir.rstrip("/")
-    op = _persist(spark, D.operator_dimension_load(sources, first_day).table, f"{sd}/dim_operador/step={first_day}")
+    op = _persist(
+        spark, D.operator_dimension_load(sources, first_day, one_row_per_key=True).table, f"{sd}/dim_operador/step={first_day}"
+    )
     ta = _persist(spark, D.tariff_dimension_load(sources, first_day).table, f"{sd}/dim_tarifa/step={first_day}")
     ra = _persist(spark, D.rate_dimension_load(sources, first_day).table, f"{sd}/dim_tasa_cambio/step={first_day}")
     for i, r in enumerate(run_days):
@@ -136,7 +142,9 @@ def shipment_monthly_replay(
     """Replay monthly incremental shipment loads, refreshing the operator dimension first."""
     spark = sources.spark
     sd = state_dir.rstrip("/")
-    op = _persist(spark, D.operator_dimension_load(sources, first_day).table, f"{sd}/dim_operador/step={first_day}")
+    op = _persist(
+        spark, D.operator_dimension_load(sources, first_day, one_row_per_key=True).table, f"{sd}/dim_operador/step={first_day}"
+    )
     for i, r in enumerate(run_days):
         batch = f"{sd}/fact_envio_tap/batch={r.isoformat()}"
         op = _persist(spark, D.operator_dimension_refresh_from(op, sources, r, r).table, f"{sd}/dim_operador/step={r}")
