@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.config import UNKNOWN_KEY
 from starload.operators.keys import assign_keys
-from starload.operators.lookups import sized_broadcast
+from starload.operators.lookups import known_rows, sized_broadcast
 
 NEW, CHANGED, UNCHANGED = "NEW", "CHANGED", "UNCHANGED"
 
@@ -52,7 +52,7 @@ def classify_source(
         open_rows, F.col(nk) == F.col("__onk"), "inner"
     )
     summary = cmp.groupBy(F.col(nk).alias("__snk")).agg(F.max(differs("__old_", "__new_").cast("int")).alias("__chg"))
-    joined = source.join(sized_broadcast(summary), F.col(nk) == F.col("__snk"), "left")
+    joined = source.join(sized_broadcast(summary, bound=known_rows(dim)), F.col(nk) == F.col("__snk"), "left")
     cls = F.when(F.col("__snk").isNull(), F.lit(NEW)).when(F.col("__chg") == 1, F.lit(CHANGED)).otherwise(F.lit(UNCHANGED))
     return joined.withColumn("__class", cls).drop("__snk", "__chg")
 
@@ -94,7 +94,7 @@ def scd2_refresh(
         start=next_key,
     ).select(*columns)
     changed_keys = classified.where(F.col("__class") == CHANGED).select(F.col(nk).alias("__ck")).distinct()
-    flagged = dim.join(sized_broadcast(changed_keys), F.col(nk) == F.col("__ck"), "left").withColumn(
+    flagged = dim.join(sized_broadcast(changed_keys, bound=known_rows(dim)), F.col(nk) == F.col("__ck"), "left").withColumn(
         "__closed", F.col("__ck").isNotNull() & (F.col(end) == open_value) & (F.col(sk) != UNKNOWN_KEY)
     )
     updated = flagged.withColumn(end, F.when(F.col("__closed"), close_at).otherwise(F.col(end)))

@@ -30,17 +30,33 @@ def materialize(df: DataFrame) -> DataFrame:
     lost block is recomputed from its lineage.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
+    kept._starload_rows = kept.count()
     return kept
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave the join to shuffle."""
+def known_rows(df: DataFrame | None) -> int | None:
+    """Row count of a table computed by :func:`materialize`, else None."""
+    return getattr(df, "_starload_rows", None) if df is not None else None
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None) -> DataFrame:
+    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave the join to shuffle.
+
+    ``bound`` is an upper limit on the rows of ``df`` known from how it was
+    derived (say, a grouping of a materialized dimension); when it is within
+    ``max_rows`` no counting job is needed.
+    """
+    if bound is not None and bound <= max_rows:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def _twice(n: int | None) -> int | None:
+    return None if n is None else 2 * n + 1
+
+
 def latest_key_per_nk(dim: DataFrame, nk: str, sk: str) -> DataFrame:
     """Highest surrogate key of every natural key, validity ignored."""
     return dim.groupBy(nk).agg(F.max(sk).alias(sk))
@@ -49,7 +65,9 @@ def latest_key_per_nk(dim: DataFrame, nk: str, sk: str) -> DataFrame:
 def lookup_key(fact: DataFrame, fact_key: Column, dim: DataFrame, nk: str, sk: str, out: str | None = None) -> DataFrame:
     """Attach the highest ``sk`` of the dimension rows whose ``nk`` equals ``fact_key``; -1 if none."""
     out = out or sk
-    table = sized_broadcast(latest_key_per_nk(dim, nk, sk).withColumnRenamed(sk, "__sk").withColumnRenamed(nk, "__nk"))
+    table = sized_broadcast(
+        latest_key_per_nk(dim, nk, sk).withColumnRenamed(sk, "__sk").withColumnRenamed(nk, "__nk"), bound=known_rows(dim)
+    )
     joined = fact.withColumn("__fk", fact_key).join(table, F.col("__fk") == F.col("__nk"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__sk"), F.lit(UNKNOWN_KEY)).cast("int")).drop("__fk", "__nk", "__sk")
 
@@ -65,6 +83,7 @@ def closed_interval_segments(
     unit: str,
     keys: Sequence[str] = (),
     merge: bool = True,
+    bound: int | None = None,
 ) -> DataFrame:
     """Cut closed intervals ``[start, end]`` into disjoint half-open segments.
 
@@ -72,7 +91,8 @@ def closed_interval_segments(
     ``sk`` among the rows covering ``[seg_start, seg_end)``. ``unit`` is the
     step after a closed end: ``"day"`` for dates, ``"micro"`` for timestamps.
     Inverted rows (end before start) cover nothing. With ``merge``, touching
-    segments with the same winner are merged.
+    segments with the same winner are merged. ``bound`` caps the rows of
+    ``rows`` when known, which spares counting them before broadcasting.
     """
     keys = list(keys)
     if unit == "day":
@@ -94,7 +114,7 @@ def closed_interval_segments(
     else:
         ivk = iv
     covered = (
-        elementary.join(sized_broadcast(ivk), cond, "inner")
+        elementary.join(sized_broadcast(ivk, bound=bound), cond, "inner")
         .groupBy(*keys, "seg_start", "seg_end")
         .agg(F.max("__sk").alias(sk))
     )
@@ -140,6 +160,7 @@ def range_lookup(
     span: tuple[_dt.date, _dt.date] = (CALENDAR_START, CALENDAR_END),
     fact_keys: Sequence[Column] = (),
     seg_keys: Sequence[str] = (),
+    segments_bound: int | None = None,
 ) -> DataFrame:
     """Left-join each fact to the segment ``[seg_start, seg_end)`` holding ``t``.
 
@@ -148,6 +169,7 @@ def range_lookup(
     into the clamped days it touches, which bounds the exploded size by the
     span's days plus the segment count; the fact probes its clamped day. The
     range check on ``t`` keeps the result exact for times outside the span.
+    ``segments_bound`` caps the segment count when known (no counting job).
     """
     lo = F.lit(_as_date(span[0])).cast("date")
     hi = F.lit(_as_date(span[1])).cast("date")
@@ -175,7 +197,8 @@ def range_lookup(
     )
     for i in range(len(fact_keys)):
         cond = cond & (F.col(f"__fk_{i}") == F.col(f"__sk_{i}"))
-    joined = staged.join(sized_broadcast(exploded), cond, "left")
+    bound = None if segments_bound is None else (span[1] - span[0]).days + 1 + 2 * segments_bound
+    joined = staged.join(sized_broadcast(exploded, bound=bound), cond, "left")
     for v in value_cols:
         joined = joined.withColumnRenamed(f"__v_{v}", v)
     drop = ["__t", "__tday", "__day", "__seg_start", "__seg_end"]
@@ -188,8 +211,12 @@ def version_segments(dim: DataFrame, nk: str, sk: str, start: str, end: str) ->
 
     Columns ``__vk`` (natural key), ``seg_start``, ``seg_end`` (exclusive) and ``__vsk``.
     """
-    segs = closed_interval_segments(dim, start, end, sk, unit="day", keys=[nk], merge=True)
-    return segs.select(F.col(nk).alias("__vk"), "seg_start", "seg_end", F.col(sk).alias("__vsk"))
+    segs = closed_interval_segments(dim, start, end, sk, unit="day", keys=[nk], merge=True, bound=known_rows(dim))
+    out = segs.select(F.col(nk).alias("__vk"), "seg_start", "seg_end", F.col(sk).alias("__vsk"))
+    n = known_rows(dim)
+    if n is not None:
+        out._starload_bound = _twice(n)
+    return out
 
 
 def segment_lookup(fact: DataFrame, fact_key: Column, day: Column, segments: DataFrame, out: str) -> DataFrame:
@@ -200,7 +227,8 @@ def segment_lookup(fact: DataFrame, fact_key: Column, day: Column, segments: Dat
         & (F.col("__fday") >= F.col("seg_start"))
         & (F.col("__fday") < F.col("seg_end"))
     )
-    joined = staged.join(sized_broadcast(segments), cond, "left")
+    bound = getattr(segments, "_starload_bound", None) or known_rows(segments)
+    joined = staged.join(sized_broadcast(segments, bound=bound), cond, "left")
     return joined.withColumn(out, F.coalesce(F.col("__vsk"), F.lit(UNKNOWN_KEY)).cast("int")).drop(
         "__fk", "__fday", "__vk", "seg_start", "seg_end", "__vsk"
     )

@@ -27,6 +27,7 @@ from starload.operators.keys import assign_keys, fact_bucket
 from starload.operators.lookups import (
     asof_segments,
     closed_interval_segments,
+    known_rows,
     lookup_key,
     range_lookup,
     version_lookup,
@@ -172,7 +173,14 @@ def sdr_rate_asof_segments(tasa: DataFrame) -> DataFrame:
 def sdr_usd_interval_segments(tasa: DataFrame, merge: bool = True) -> DataFrame:
     """Disjoint segments of the SDR-to-USD rates, highest key winning overlaps."""
     rows = tasa.where((F.col("moneda_origen") == "SDR") & (F.col("moneda_destino") == "USD") & (F.col("sk_tasa") != -1))
-    return closed_interval_segments(rows, "fecha_desde", "fecha_hasta", "sk_tasa", unit="micro", merge=merge)
+    return closed_interval_segments(
+        rows, "fecha_desde", "fecha_hasta", "sk_tasa", unit="micro", merge=merge, bound=known_rows(tasa)
+    )
+
+
+def _rate_bound(tasa: DataFrame) -> int | None:
+    n = known_rows(tasa)
+    return None if n is None else 2 * n + 1
 
 
 def usage_fact_rows(
@@ -191,7 +199,9 @@ def usage_fact_rows(
         passed = number_facts(passed, 1, _USAGE_ORDER, "sk_fecha")
     keyed = lookup_key(passed, clean("id_operador"), dims.operador, "nk_id_operador", "sk_operador")
     keyed = lookup_key(keyed, F.coalesce(F.col("id_tarifa_aplicada"), F.lit(-1)), dims.tarifa, "nk_id_tarifa", "sk_tarifa")
-    keyed = range_lookup(keyed, F.col("fecha_hora"), sdr_rate_asof_segments(dims.tasa), ["sk_tasa"])
+    keyed = range_lookup(
+        keyed, F.col("fecha_hora"), sdr_rate_asof_segments(dims.tasa), ["sk_tasa"], segments_bound=_rate_bound(dims.tasa)
+    )
     keyed = keyed.withColumn("sk_tasa", F.coalesce(F.col("sk_tasa"), F.lit(-1)).cast("int"))
     if keep_all:
         cols = [c for c in target_columns("fact_roaming") if c != "id_hecho"]
@@ -237,6 +247,14 @@ def max_id(fact: DataFrame | None) -> int:
     return int(v or 0)
 
 
+def load_progress(fact: DataFrame | None, date_key_col: str) -> tuple[int, int]:
+    """High-water mark and largest fact id, in one pass over the fact."""
+    if fact is None:
+        return EMPTY_MARK, 0
+    mark, top = fact.agg(F.max(date_key_col), F.max("id_hecho")).first()
+    return (EMPTY_MARK if mark is None else int(mark)), int(top or 0)
+
+
 def usage_fact_increment(
     sources: Sources, fact: DataFrame | None, dims: Dims, registered_before
 ) -> tuple[FactResult, int]:
@@ -248,8 +266,8 @@ def usage_fact_increment(
     the SDR-to-USD row whose closed interval holds the event time. Ids continue
     above the fact's largest id. Returns the facts and the mark used.
     """
-    mark = high_water_mark(fact, "sk_fecha")
-    first_id = max_id(fact) + 1
+    mark, top = load_progress(fact, "sk_fecha")
+    first_id = top + 1
     feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= F.lit(_day_after_mark(mark)).cast("timestamp_ntz"))
     staged = _usage_measures(feeds)
     staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"]))
@@ -259,7 +277,9 @@ def usage_fact_increment(
                            "fecha_inicio_vigencia", "fecha_fin_vigencia")
     keyed = version_lookup(keyed, F.coalesce(F.col("id_tarifa_aplicada"), F.lit(-1)), day, dims.tarifa, "nk_id_tarifa",
                            "sk_tarifa", "fecha_inicio_vigencia", "fecha_fin_vigencia")
-    keyed = range_lookup(keyed, F.col("fecha_hora"), sdr_usd_interval_segments(dims.tasa), ["sk_tasa"])
+    keyed = range_lookup(
+        keyed, F.col("fecha_hora"), sdr_usd_interval_segments(dims.tasa), ["sk_tasa"], segments_bound=_rate_bound(dims.tasa)
+    )
     keyed = keyed.withColumn("sk_tasa", F.coalesce(F.col("sk_tasa"), F.lit(-1)).cast("int"))
     fact_out = keyed.select(*[_cast_fact(c, "fact_roaming") for c in target_columns("fact_roaming")])
     return FactResult(fact_out, staged.where(F.col("reason").isNotNull())), mark
@@ -318,8 +338,8 @@ def shipment_fact_increment(
     Raw operator id and raw status (null as DESCONOCIDO); null attempts count 1;
     the operator version is the one valid on the creation day.
     """
-    mark = high_water_mark(fact, "sk_fecha_creacion")
-    first_id = max_id(fact) + 1
+    mark, top = load_progress(fact, "sk_fecha_creacion")
+    first_id = top + 1
     log = shipment_log(sources, registered_before).where(
         F.col("fecha_creacion") >= F.lit(_day_after_mark(mark)).cast("timestamp_ntz")
     )

@@ -276,11 +276,11 @@ def shipment_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipment_fact_rows(s, Dims(dims_.operator_dimension_load(s).table)).table
 
 
-def _refreshed_dims(s: Sources) -> Dims:
+def _refreshed_dims(s: Sources, base: Dims, day: _dt.date = _dt.date(2024, 4, 1)) -> Dims:
     return Dims(
-        dims_.operator_dimension_refresh(s).table,
-        dims_.tariff_dimension_refresh(s).table,
-        dims_.rate_dimension_refresh(s).table,
+        dims_.operator_dimension_refresh_from(base.operador, s, day, day).table,
+        dims_.tariff_dimension_refresh_from(base.tarifa, s, day, day).table,
+        dims_.rate_dimension_refresh_from(base.tasa, s, day, day).table,
     )
 
 
@@ -288,15 +288,16 @@ def usage_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     base = _dims_at(s, _dt.date(2024, 3, 1))
     state = usage_fact_rows(s, base, registered_before=_dt.date(2024, 3, 1)).table
-    res, _ = usage_fact_increment(s, state, _refreshed_dims(s), _dt.date(2024, 4, 1))
+    res, _ = usage_fact_increment(s, state, _refreshed_dims(s, base), _dt.date(2024, 4, 1))
     return res.table
 
 
 def shipment_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    base = Dims(dims_.operator_dimension_load(s, _dt.date(2024, 3, 1)).table)
-    state = shipment_fact_rows(s, base, registered_before=_dt.date(2024, 3, 1)).table
-    res, _ = shipment_fact_increment(s, state, Dims(dims_.operator_dimension_refresh(s).table), _dt.date(2024, 4, 1))
+    base = dims_.operator_dimension_load(s, _dt.date(2024, 3, 1)).table
+    state = shipment_fact_rows(s, Dims(base), registered_before=_dt.date(2024, 3, 1)).table
+    refreshed = dims_.operator_dimension_refresh_from(base, s, _dt.date(2024, 4, 1), _dt.date(2024, 4, 1)).table
+    res, _ = shipment_fact_increment(s, state, Dims(refreshed), _dt.date(2024, 4, 1))
     return res.table
 
 

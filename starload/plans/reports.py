@@ -13,12 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.lookups import sized_broadcast
+from starload.operators.lookups import known_rows, sized_broadcast
 from starload.plans.star import Star
 
 
-def _dim(df: DataFrame, *cols: str) -> DataFrame:
-    return sized_broadcast(df.select(*cols))
+def _dim(df: DataFrame, *cols) -> DataFrame:
+    return sized_broadcast(df.select(*cols), bound=known_rows(df))
 
 
 def _usage_joined(star: Star, cal_cols=("anio_mes",), op_cols=(), ta_cols=(), ra_cols=()) -> DataFrame:

@@ -136,7 +136,8 @@ def initial_load(
         "dim_tasa_cambio": D.rate_dimension_load(sources, params.rates_started_before),
     }
     written: dict[str, DataFrame] = {}
-    for name, (table, quarantine) in dims.items():
+    for name, res in dims.items():
+        table, quarantine = res[0], res[1]
         gen = write_generation(table, f"{wh}/{name}")
         back = read_generation(spark, f"{wh}/{name}", gen)
         _check(name, violation_counts(back, name))
