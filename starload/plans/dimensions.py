@@ -29,6 +29,7 @@ from starload.operators.keys import assign_keys, int_range_bucket, text_prefix_b
 from starload.operators.lookups import materialize
 from starload.operators.quality import split_by_constraints
 from starload.sources.readers import Sources
+from starload.sources.snapshot import remembered
 from starload.sources.schemas import target_columns, target_schema
 
 # Business names of the traffic types in the v2 tariff dimension.
@@ -119,10 +120,20 @@ def _lit_ts(d: _dt.date | _dt.datetime) -> Column:
 # ----------------------------------------------------------------- calendar
 
 
+_CALENDARS: dict[tuple, DataFrame] = {}
+
+
 def calendar_dimension(
     spark: SparkSession, start: _dt.date = CALENDAR_START, end: _dt.date = CALENDAR_END
 ) -> DataFrame:
-    """One row per day from ``start`` to ``end`` plus the unknown member."""
+    """One row per day from ``start`` to ``end`` plus the unknown member (built once per application)."""
+    key = (spark.sparkContext.applicationId, start, end)
+    if key not in _CALENDARS:
+        _CALENDARS[key] = _calendar_dimension(spark, start, end)
+    return _CALENDARS[key]
+
+
+def _calendar_dimension(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
     n = (end - start).days + 1
     days = spark.range(n).select(F.date_add(_lit_date(start), F.col("id").cast("int")).alias("fecha"))
     cal = days.select(
@@ -170,6 +181,16 @@ _OPERATOR_ATTRS = ["nombre_operador", "status", "nk_id_pais", "nombre_pais", "pr
 
 def operator_dimension_load(
     sources: Sources, extract: _dt.date | str | None = None, one_row_per_key: bool = False
+) -> LoadResult:
+    """Full load of dim_operador from one extract (default: the latest); see ``_operator_dimension_load``."""
+    return remembered(
+        sources, ["operadores", "pais"], ("dim_operador", str(extract), one_row_per_key),
+        lambda: _operator_dimension_load(sources, extract, one_row_per_key),
+    )
+
+
+def _operator_dimension_load(
+    sources: Sources, extract: _dt.date | str | None = None, one_row_per_key: bool = False
 ) -> LoadResult:
     """Full load of dim_operador from one extract (default: the latest).
 
@@ -279,6 +300,12 @@ def cleaned_tariffs(tarifas: DataFrame, extract: _dt.date, keep_validity: bool =
 
 def tariff_dimension_load(sources: Sources, extract: _dt.date | str | None = None) -> LoadResult:
     """Full load of dim_tarifa from one extract (default: the latest), keeping source validity."""
+    return remembered(
+        sources, ["tarifas"], ("dim_tarifa", str(extract)), lambda: _tariff_dimension_load(sources, extract)
+    )
+
+
+def _tariff_dimension_load(sources: Sources, extract: _dt.date | str | None = None) -> LoadResult:
     tarifas = sources.table("tarifas")
     extract = _day(extract) if extract else latest_extract(tarifas)
     rows = cleaned_tariffs(tarifas, extract)
@@ -339,6 +366,13 @@ def rate_dimension_load(sources: Sources, started_before: _dt.date | str | None
 
     With ``started_before`` only rates whose ``fecha_desde`` is earlier are loaded.
     """
+    return remembered(
+        sources, ["tasa_de_cambio"], ("dim_tasa_cambio", str(started_before)),
+        lambda: _rate_dimension_load(sources, started_before),
+    )
+
+
+def _rate_dimension_load(sources: Sources, started_before: _dt.date | str | None = None) -> LoadResult:
     rates = sources.table("tasa_de_cambio")
     if started_before:
         rates = rates.where(F.col("fecha_desde") < _lit_ts(_day(started_before)))
