@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +23,17 @@ from starload.config import BROADCAST_MAX_ROWS, CALENDAR_END, CALENDAR_START, UN
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once and keep it (memory, spilling to disk) for reuse.
+    """Compute a small table once, write it to the shared work folder and read it back.
 
-    Used for dimensions, which every lookup and size check reads again; a
-    lost block is recomputed from its lineage.
+    Used for dimensions, which every lookup and size check reads again. The
+    written copy cuts the lineage, survives lost executors and holds no
+    memory between jobs; its row count comes from the Parquet footers.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    from starload.sources.sinks import new_run_dir
+
+    path = new_run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    kept = df.sparkSession.read.parquet(path)
     kept._starload_rows = kept.count()
     return kept
 

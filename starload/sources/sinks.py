@@ -14,14 +14,23 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables: the session's checkpoint dir."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """Shared folder for intermediate tables: the session's checkpoint dir.
+
+    A cluster must name one that every executor reaches. Only a local-mode
+    session (one machine) without it gets a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "set spark.checkpoint.dir (sparkContext.setCheckpointDir) to a folder that every executor shares"
