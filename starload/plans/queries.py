@@ -33,6 +33,7 @@ from starload.plans.facts import usage_feed_ingest as _usage_feed_ingest
 from starload.plans.star import initial_star, read_star
 from starload.sources.readers import Sources
 from starload.sources.sinks import new_run_dir
+from starload.sources.snapshot import remembered
 
 
 def _star(spark: SparkSession, source_dir: str, with_ids: bool = False):
@@ -204,26 +205,31 @@ def current_operator_versions(spark: SparkSession, source_dir: str) -> DataFrame
     return hist.current_versions(dim, "fecha_fin_vigencia", "sk_operador", F.lit(OPEN).cast("date"))
 
 
+def _replayed(spark: SparkSession, source_dir: str, name: str, tables: list[str], job) -> DataFrame:
+    """A replay's written result, computed once per source snapshot and application."""
+    s = Sources(spark, source_dir)
+    return remembered(s, tables, (name,), lambda: job(s, new_run_dir(spark, name)))
+
+
 def operator_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.operator_history_replay(Sources(spark, source_dir), new_run_dir(spark, "operator_history_replay"))
+    return _replayed(spark, source_dir, "operator_history_replay", ["operadores", "pais"], rep.operator_history_replay)
 
 
 def tariff_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.tariff_history_replay(Sources(spark, source_dir), new_run_dir(spark, "tariff_history_replay"))
+    return _replayed(spark, source_dir, "tariff_history_replay", ["tarifas"], rep.tariff_history_replay)
 
 
 def rate_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.rate_history_replay(Sources(spark, source_dir), new_run_dir(spark, "rate_history_replay"))
+    return _replayed(spark, source_dir, "rate_history_replay", ["tasa_de_cambio"], rep.rate_history_replay)
 
 
 def operators_as_of(spark: SparkSession, source_dir: str, day: _dt.date = _dt.date(2024, 4, 15)) -> DataFrame:
-    history = rep.operator_history_replay(Sources(spark, source_dir), new_run_dir(spark, "operator_history_replay"))
+    history = operator_history_replay(spark, source_dir)
     return hist.versions_as_of(history, "nk_id_operador", "sk_operador", "fecha_inicio_vigencia", "fecha_fin_vigencia", day)
 
 
 def operator_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    history = rep.operator_history_replay(Sources(spark, source_dir), new_run_dir(spark, "operator_history_replay"))
-    return hist.status_changes(history)
+    return hist.status_changes(operator_history_replay(spark, source_dir))
 
 
 def dimension_history_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,8 +307,11 @@ def shipment_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return res.table
 
 
+_USAGE_REPLAY_TABLES = ["byte_gprs_sv", "byte_portal_sv", "byte_camel_sv", "operadores", "pais", "tarifas", "tasa_de_cambio"]
+
+
 def usage_monthly_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.usage_monthly_replay(Sources(spark, source_dir), new_run_dir(spark, "usage_monthly_replay"))
+    return _replayed(spark, source_dir, "usage_monthly_replay", _USAGE_REPLAY_TABLES, rep.usage_monthly_replay)
 
 
 def shipment_monthly_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,9 +323,7 @@ def missed_late_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Sources(spark, source_dir)
-    loaded = rep.usage_monthly_replay(s, new_run_dir(spark, "usage_monthly_replay"))
-    return rep.load_reconciliation(s, loaded)
+    return rep.load_reconciliation(Sources(spark, source_dir), usage_monthly_replay(spark, source_dir))
 
 
 # ----------------------------------------------------------------- whole-star jobs
@@ -364,9 +371,7 @@ def warehouse_reference_check(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def usage_during_suspension(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Sources(spark, source_dir)
-    history = rep.operator_history_replay(s, new_run_dir(spark, "operator_history_replay"))
-    return checks.usage_during_suspension(s, history)
+    return checks.usage_during_suspension(Sources(spark, source_dir), operator_history_replay(spark, source_dir))
 
 
 def expired_tariff_usage(spark: SparkSession, source_dir: str) -> DataFrame:
