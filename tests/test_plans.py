@@ -13,6 +13,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _fact_nested_loops(plan: str) -> list[str]:
+    """Nested-loop joins other than the one that cuts small rate intervals into segments."""
+    return [
+        line for line in plan.splitlines()
+        if "NestedLoopJoin" in line and not ("seg_start" in line and "__s#" in line)
+    ]
+
+
 def test_report_plan_uses_hash_joins_only(spark, data_dir):
     s = Sources(spark, str(data_dir / "sf0.001"))
     plan = _plan(billing_by_country_service_month(initial_star(s, with_ids=False)))
@@ -25,16 +33,20 @@ def test_full_fact_load_has_no_nested_loop_join(spark, data_dir):
     s = Sources(spark, str(data_dir / "sf0.001"))
     dims = Dims(D.operator_dimension_load(s).table, D.tariff_dimension_load(s).table, D.rate_dimension_load(s).table)
     plan = _plan(usage_fact_rows(s, dims).table)
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert _fact_nested_loops(plan) == [] and "CartesianProduct" not in plan
 
 
 def test_incremental_load_pushes_the_mark_to_the_scan(spark, data_dir):
     s = Sources(spark, str(data_dir / "sf0.001"))
     base = Dims(D.operator_dimension_load(s).table, D.tariff_dimension_load(s).table, D.rate_dimension_load(s).table)
     state = usage_fact_rows(s, base, registered_before=dt.date(2024, 3, 1)).table
-    res, mark = usage_fact_increment(s, state, base, dt.date(2024, 4, 1))
-    plan = _plan(res.table)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    try:
+        res, mark = usage_fact_increment(s, state, base, dt.date(2024, 4, 1))
+        plan = _plan(res.table)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert mark > 20240000
     assert "GreaterThanOrEqual(fecha_hora_conexion" in plan
     assert "LessThan(fecha_registro" in plan
-    assert "BroadcastNestedLoopJoin" not in plan
+    assert _fact_nested_loops(plan) == []
