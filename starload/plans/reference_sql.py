@@ -25,6 +25,10 @@ OVER_STAR = {
     "operator_dimension_load",
     "tariff_dimension_load",
     "rate_dimension_load",
+    "tariff_mix_by_operator",
+    "country_revenue_share",
+    "month_over_month_growth",
+    "rolling_7day_operator_usage",
 }
 
 
