@@ -333,12 +333,21 @@ def warehouse_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.initial_load(Sources(spark, source_dir), new_run_dir(spark, "warehouse"))
 
 
+_ALL_TABLES = [
+    "byte_gprs_sv", "byte_portal_sv", "byte_camel_sv", "operadores", "pais", "tarifas", "tasa_de_cambio", "byte_envio_tap_log",
+]
+
+
 def _refreshed_warehouse(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
-    s = Sources(spark, source_dir)
-    where = new_run_dir(spark, "warehouse")
-    wh.initial_load(s, where, wh.DEFAULT_STATE)
-    report = wh.refresh(s, where, wh.DEFAULT_REFRESH)
-    return where, report
+    """The March star refreshed with the April sources; built once per source snapshot."""
+
+    def build() -> tuple[str, DataFrame]:
+        s = Sources(spark, source_dir)
+        where = new_run_dir(spark, "warehouse")
+        wh.initial_load(s, where, wh.DEFAULT_STATE)
+        return where, wh.refresh(s, where, wh.DEFAULT_REFRESH)
+
+    return remembered(Sources(spark, source_dir), _ALL_TABLES, ("refreshed_warehouse",), build)
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
