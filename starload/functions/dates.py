@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,26 @@ MONTH_NAMES_ES = [
 WEEKDAY_NAMES_ES = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"]
 
 
+def ntz_lit(value: _dt.date | _dt.datetime) -> Column:
+    """A timestamp-without-time-zone literal, independent of any session or process time zone."""
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast("date").cast("timestamp_ntz")
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, read as UTC.
+
+    Differences of these are wall-clock durations whatever the session time
+    zone, including across daylight-saving changes.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    utc = F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.extract(F.lit("SECONDS"), c), F.lit("UTC")
+    )
+    return F.unix_micros(utc)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

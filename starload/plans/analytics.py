@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.dates import ntz_lit
 from starload.functions.text import clean
 from starload.operators.dedup import pick_per_key
 from starload.sources.readers import Sources
@@ -67,7 +68,7 @@ def failure_pipeline() -> Pipeline:
 def train_failure_model(sources: Sources, cutoff: _dt.date, model_dir: str | None = None) -> PipelineModel:
     """Fit the failure model on attempts created before ``cutoff``; save it with its cut-off."""
     rows = labelled_attempts(sources)
-    train = rows.where(F.col("fecha_creacion") < F.lit(cutoff).cast("timestamp_ntz"))
+    train = rows.where(F.col("fecha_creacion") < ntz_lit(cutoff))
     model = failure_pipeline().fit(train)
     if model_dir:
         model.write().overwrite().save(f"{model_dir.rstrip('/')}/model")
@@ -80,7 +81,7 @@ def train_failure_model(sources: Sources, cutoff: _dt.date, model_dir: str | Non
 
 def score_failures(sources: Sources, model: PipelineModel, cutoff: _dt.date) -> DataFrame:
     """Failure probability of every labelled attempt created on or after ``cutoff``."""
-    rows = labelled_attempts(sources).where(F.col("fecha_creacion") >= F.lit(cutoff).cast("timestamp_ntz"))
+    rows = labelled_attempts(sources).where(F.col("fecha_creacion") >= ntz_lit(cutoff))
     scored = model.transform(rows)
     return scored.select("id_log", vector_to_array("probability")[1].alias("p_fail"))
 

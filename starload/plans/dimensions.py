@@ -17,6 +17,7 @@ from starload.config import CALENDAR_END, CALENDAR_START, DAWN, DAWN_TS, OPEN, O
 from starload.functions.dates import (
     date_key,
     is_month_end,
+    ntz_lit,
     is_weekend,
     month_key,
     month_name_es,
@@ -112,9 +113,7 @@ def _lit_date(d: _dt.date) -> Column:
 
 
 def _lit_ts(d: _dt.date | _dt.datetime) -> Column:
-    if isinstance(d, _dt.datetime):
-        return F.lit(d).cast("timestamp_ntz")
-    return F.lit(d).cast("date").cast("timestamp_ntz")
+    return ntz_lit(d)
 
 
 # ----------------------------------------------------------------- calendar

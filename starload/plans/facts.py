@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.config import EMPTY_MARK
-from starload.functions.dates import date_key
+from starload.functions.dates import date_key, ntz_lit
 from starload.functions.text import clean, clean_or
 from starload.operators.keys import assign_keys, fact_bucket
 from starload.operators.lookups import (
@@ -54,7 +54,7 @@ class Dims(NamedTuple):
 def _ts(d: _dt.date | _dt.datetime | str) -> Column:
     if isinstance(d, str):
         d = _dt.date.fromisoformat(d)
-    return F.lit(d).cast("timestamp_ntz") if isinstance(d, _dt.datetime) else F.lit(d).cast("date").cast("timestamp_ntz")
+    return ntz_lit(d)
 
 
 # ----------------------------------------------------------------- usage feeds
@@ -268,7 +268,7 @@ def usage_fact_increment(
     """
     mark, top = load_progress(fact, "sk_fecha")
     first_id = top + 1
-    feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= F.lit(_day_after_mark(mark)).cast("timestamp_ntz"))
+    feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= ntz_lit(_day_after_mark(mark)))
     staged = _usage_measures(feeds)
     staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"]))
     passed = number_facts(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _USAGE_ORDER, "sk_fecha")
@@ -341,7 +341,7 @@ def shipment_fact_increment(
     mark, top = load_progress(fact, "sk_fecha_creacion")
     first_id = top + 1
     log = shipment_log(sources, registered_before).where(
-        F.col("fecha_creacion") >= F.lit(_day_after_mark(mark)).cast("timestamp_ntz")
+        F.col("fecha_creacion") >= ntz_lit(_day_after_mark(mark))
     )
     staged = log.select(
         *_SHIP_ORDER,

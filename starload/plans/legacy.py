@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.config import DAWN, OPEN
-from starload.functions.dates import date_key
+from starload.functions.dates import date_key, ntz_lit
 from starload.functions.text import clean, clean_or, recode
 from starload.operators.keys import assign_keys, int_range_bucket, text_prefix_bucket
 from starload.operators.lookups import lookup_key, materialize, sized_broadcast
@@ -151,7 +151,7 @@ def v1_shipment_fact(sources: Sources, run_time: _dt.datetime = _dt.datetime(202
     op = v1_operator_dimension(sources).table
     status = v1_status_dimension(sources)
     log = sources.table("byte_envio_tap_log")
-    t = F.coalesce("fecha_envio_ftp", "fecha_creacion", F.lit(run_time).cast("timestamp_ntz"))
+    t = F.coalesce("fecha_envio_ftp", "fecha_creacion", ntz_lit(run_time))
     staged = log.select(
         "id_log", "fecha_registro", "nombre_archivo", "id_operador",
         date_key(t, None).cast("int").alias("sk_fecha"),

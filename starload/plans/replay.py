@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.config import EMPTY_MARK
-from starload.functions.dates import date_key
+from starload.functions.dates import date_key, ntz_lit
 from starload.plans import dimensions as D
 from starload.plans.facts import Dims, shipment_fact_increment, usage_fact_increment, usage_feeds
 from starload.operators.quality import first_violation
@@ -166,7 +166,7 @@ def _first_run_day(reg, run_days: Sequence[_dt.date]):
     """Index of the first run day strictly after the registration time (null past the last)."""
     expr = None
     for i, d in enumerate(run_days):
-        cond = reg < F.lit(d).cast("timestamp_ntz")
+        cond = reg < ntz_lit(d)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr
 
@@ -180,7 +180,7 @@ def usage_with_marks(sources: Sources, run_days: Sequence[_dt.date] = MONTHLY_RU
     equals the fact's maximum), which needs one small per-step aggregate
     instead of replaying the loads.
     """
-    feeds = usage_feeds(sources).where(F.col("fecha_registro") < F.lit(run_days[-1]).cast("timestamp_ntz"))
+    feeds = usage_feeds(sources).where(F.col("fecha_registro") < ntz_lit(run_days[-1]))
     staged = feeds.withColumns(
         {
             "__step": _first_run_day(F.col("fecha_registro"), run_days),
@@ -225,7 +225,7 @@ def load_reconciliation(sources: Sources, loaded: DataFrame, run_days: Sequence[
     """Per event day, source rows against facts loaded by the monthly cycle."""
     src = (
         usage_feeds(sources)
-        .where((F.col("fecha_registro") < F.lit(run_days[-1]).cast("timestamp_ntz")) & F.col("fecha_hora").isNotNull())
+        .where((F.col("fecha_registro") < ntz_lit(run_days[-1])) & F.col("fecha_hora").isNotNull())
         .groupBy(date_key("fecha_hora", -1).cast("int").alias("sk_fecha"))
         .agg(F.count(F.lit(1)).alias("source_rows"))
     )

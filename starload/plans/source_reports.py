@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.dates import ntz_lit, wall_micros
 from starload.functions.text import clean
 from starload.operators.dedup import pick_per_key
 from starload.operators.lookups import sized_broadcast
@@ -35,7 +36,7 @@ def deduplicated_usage(sources: Sources) -> DataFrame:
 
 def _in_span(df: DataFrame, t: str = "fecha_hora") -> DataFrame:
     return df.where(
-        (F.col(t) >= F.lit(_SPAN[0]).cast("timestamp_ntz")) & (F.col(t) < F.lit(_SPAN[1]).cast("timestamp_ntz"))
+        (F.col(t) >= ntz_lit(_SPAN[0])) & (F.col(t) < ntz_lit(_SPAN[1]))
     )
 
 
@@ -52,7 +53,7 @@ def hourly_usage_profile(sources: Sources) -> DataFrame:
 def arrival_lag_profile(sources: Sources) -> DataFrame:
     """How late records land after the event, per feed and event day."""
     recs = _in_span(deduplicated_usage(sources))
-    lag = F.unix_micros(F.col("fecha_registro").cast("timestamp")) - F.unix_micros(F.col("fecha_hora").cast("timestamp"))
+    lag = wall_micros("fecha_registro") - wall_micros("fecha_hora")
     hour, day = 3_600_000_000, 86_400_000_000
     return (
         recs.withColumn("__lag", lag)

@@ -43,3 +43,21 @@ def test_calendar_counts_and_leap_day(spark):
     assert (leap.nombre_mes, leap.dia_semana, leap.trimestre, leap.es_fin_mes) == ("Febrero", "Jueves", 1, True)
     unknown = cal.where("sk_fecha = -1").first()
     assert (unknown.anio_mes, unknown.nombre_mes) == (190001, "DESCONOCIDO")
+
+
+def test_wall_clock_durations_ignore_the_session_time_zone(spark):
+    from starload.functions.dates import ntz_lit, wall_micros
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:20 does not exist in New York on 2024-03-10; wall-clock rows must not shift.
+        df = spark.createDataFrame([("2024-03-10 01:30:00", "2024-03-10 02:20:00")], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        row = df.select(
+            ((wall_micros("b") - wall_micros("a")) / 60_000_000).alias("minutes"),
+            (F.col("b") >= ntz_lit(dt.datetime(2024, 3, 10, 2, 20))).alias("on_or_after"),
+        ).first()
+        assert (row.minutes, row.on_or_after) == (50, True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
