@@ -29,6 +29,13 @@ OVER_STAR = {
     "country_revenue_share",
     "month_over_month_growth",
     "rolling_7day_operator_usage",
+    "warehouse_reference_check",
+}
+
+
+# Jobs whose result is another job's result filtered: (base job, condition).
+FILTERED = {
+    "current_operator_versions": ("operator_dimension_refresh", "fecha_fin_vigencia = DATE '2999-12-31' AND sk_operador <> -1"),
 }
 
 
@@ -39,6 +46,9 @@ def _body(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """Self-contained DuckDB SQL of one job."""
+    if name in FILTERED:
+        base, condition = FILTERED[name]
+        return f"SELECT * FROM ({reference_sql(base)}) AS t WHERE {condition}"
     body = _body(name)
     if name not in OVER_STAR:
         return body
@@ -49,4 +59,4 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "initial_star")
+    return sorted([p.stem for p in _DIR.glob("*.sql") if p.stem != "initial_star"] + list(FILTERED))
