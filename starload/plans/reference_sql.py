@@ -30,6 +30,7 @@ OVER_STAR = {
     "month_over_month_growth",
     "rolling_7day_operator_usage",
     "warehouse_reference_check",
+    "quarantine_summary",
 }
 
 
