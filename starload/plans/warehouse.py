@@ -114,15 +114,29 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# Date key each fact table is partitioned by when written with ``partition_facts``.
+FACT_DATE_KEYS = {"fact_roaming": "sk_fecha", "fact_envio_tap": "sk_fecha_creacion"}
+
+
+def _fact_partitions(name: str, partition_facts: bool) -> list[str] | None:
+    return [FACT_DATE_KEYS[name]] if partition_facts else None
+
+
 def initial_load(
-    sources: Sources, warehouse: str, params: InitialLoadParams = InitialLoadParams()
+    sources: Sources,
+    warehouse: str,
+    params: InitialLoadParams = InitialLoadParams(),
+    partition_facts: bool = False,
 ) -> DataFrame:
     """Build and publish the whole star; returns rows loaded and quarantined per table.
 
     Dimensions are published first; facts are written, validated against not
     null, length, range, key uniqueness and calendar reference rules, and only
     then published. On failure :class:`LoadFailed` names the step and the
-    tables published before it stay intact.
+    tables published before it stay intact. With ``partition_facts`` the facts
+    are written in one folder per date key, straight from the numbering
+    shuffle (no extra exchange), so later reads and refreshes prune by day;
+    it pays off once each day holds many rows per task.
     """
     spark = sources.spark
     wh = warehouse.rstrip("/")
@@ -156,7 +170,7 @@ def initial_load(
         "fact_envio_tap": shipment_fact_rows(sources, fdims, params.registered_before),
     }
     for name, res in facts.items():
-        gen = write_generation(res.table, f"{wh}/{name}")
+        gen = write_generation(res.table, f"{wh}/{name}", _fact_partitions(name, partition_facts))
         back = read_generation(spark, f"{wh}/{name}", gen)
         _check(name, violation_counts(back, name))
         _check(name, key_violations(back, name))
@@ -175,7 +189,7 @@ class RefreshParams(NamedTuple):
     registered_before: _dt.date
 
 
-def refresh(sources: Sources, warehouse: str, params: RefreshParams) -> DataFrame:
+def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_facts: bool = False) -> DataFrame:
     """Refresh the published star: dimensions first, then fact increments.
 
     Returns rows inserted, versions closed and rows quarantined per table.
@@ -216,7 +230,7 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams) -> DataFram
         n_q = res.quarantine.count()
         n_ins = 0
         if not res.table.isEmpty():
-            path = append_batch(res.table, f"{wh}/{name}", f"after{mark}")
+            path = append_batch(res.table, f"{wh}/{name}", f"after{mark}", _fact_partitions(name, partition_facts))
             back = spark.read.parquet(path)
             _check(name, violation_counts(back, name))
             n_ins = back.count()

@@ -65,3 +65,18 @@ def test_jobs_run_on_odd_rows(spark, data_dir):
     odd = str(data_dir / "odd")
     for job in [queries.billing_by_country_service_month, queries.shipment_file_latest_state, queries.duplicate_source_records]:
         assert job(spark, odd).count() > 0
+
+
+def test_partitioned_star_round_trips(spark, data_dir, tmp_path):
+    from starload.plans import warehouse
+    from starload.plans.star import read_star
+
+    s = Sources(spark, str(data_dir / "sf0.001"))
+    where = str(tmp_path / "wh")
+    loaded = {r.table_name: r.rows_loaded for r in warehouse.initial_load(s, where, warehouse.DEFAULT_STATE, partition_facts=True).collect()}
+    report = {r.table_name: r.rows_inserted for r in warehouse.refresh(s, where, warehouse.DEFAULT_REFRESH, partition_facts=True).collect()}
+    star = read_star(spark, where)
+    assert star.fact_roaming.count() == loaded["fact_roaming"] + report["fact_roaming"]
+    assert warehouse.star_key_check(star).count() == 0
+    again = {r.table_name: (r.rows_inserted, r.rows_closed) for r in warehouse.refresh(s, where, warehouse.DEFAULT_REFRESH, partition_facts=True).collect()}
+    assert all(v == (0, 0) for v in again.values())
