@@ -256,7 +256,7 @@ def load_progress(fact: DataFrame | None, date_key_col: str) -> tuple[int, int]:
 
 
 def usage_fact_increment(
-    sources: Sources, fact: DataFrame | None, dims: Dims, registered_before
+    sources: Sources, fact: DataFrame | None, dims: Dims, registered_before, progress: tuple[int, int] | None = None
 ) -> tuple[FactResult, int]:
     """New usage facts for days after the fact's high-water mark.
 
@@ -265,8 +265,9 @@ def usage_fact_increment(
     operator id and the dimension version valid on the event day; the rate is
     the SDR-to-USD row whose closed interval holds the event time. Ids continue
     above the fact's largest id. Returns the facts and the mark used.
+    ``progress`` is the fact's (mark, largest id) when already known.
     """
-    mark, top = load_progress(fact, "sk_fecha")
+    mark, top = progress or load_progress(fact, "sk_fecha")
     first_id = top + 1
     feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= ntz_lit(_day_after_mark(mark)))
     staged = _usage_measures(feeds)
@@ -331,14 +332,15 @@ def shipment_fact_rows(
 
 
 def shipment_fact_increment(
-    sources: Sources, fact: DataFrame | None, dims: Dims, registered_before
+    sources: Sources, fact: DataFrame | None, dims: Dims, registered_before, progress: tuple[int, int] | None = None
 ) -> tuple[FactResult, int]:
     """New shipment facts for creation days after the fact's high-water mark.
 
     Raw operator id and raw status (null as DESCONOCIDO); null attempts count 1;
-    the operator version is the one valid on the creation day.
+    the operator version is the one valid on the creation day. ``progress`` is
+    the fact's (mark, largest id) when already known.
     """
-    mark, top = load_progress(fact, "sk_fecha_creacion")
+    mark, top = progress or load_progress(fact, "sk_fecha_creacion")
     first_id = top + 1
     log = shipment_log(sources, registered_before).where(
         F.col("fecha_creacion") >= ntz_lit(_day_after_mark(mark))

@@ -22,8 +22,10 @@ from starload.plans import reports
 from starload.plans import shipments as ship
 from starload.plans import source_reports as src
 from starload.plans import warehouse as wh
+from starload.plans.parallel import run_concurrently
 from starload.plans.facts import (
     Dims,
+    load_progress,
     shipment_fact_increment,
     shipment_fact_rows,
     usage_fact_increment,
@@ -265,11 +267,12 @@ def rate_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _dims_at(s: Sources, day: _dt.date | None) -> Dims:
-    return Dims(
-        dims_.operator_dimension_load(s, day).table,
-        dims_.tariff_dimension_load(s, day).table,
-        dims_.rate_dimension_load(s, day).table,
+    op, ta, ra = run_concurrently(
+        lambda: dims_.operator_dimension_load(s, day).table,
+        lambda: dims_.tariff_dimension_load(s, day).table,
+        lambda: dims_.rate_dimension_load(s, day).table,
     )
+    return Dims(op, ta, ra)
 
 
 def usage_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,18 +286,20 @@ def shipment_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _refreshed_dims(s: Sources, base: Dims, day: _dt.date = _dt.date(2024, 4, 1)) -> Dims:
-    return Dims(
-        dims_.operator_dimension_refresh_from(base.operador, s, day, day).table,
-        dims_.tariff_dimension_refresh_from(base.tarifa, s, day, day).table,
-        dims_.rate_dimension_refresh_from(base.tasa, s, day, day).table,
+    op, ta, ra = run_concurrently(
+        lambda: dims_.operator_dimension_refresh_from(base.operador, s, day, day).table,
+        lambda: dims_.tariff_dimension_refresh_from(base.tarifa, s, day, day).table,
+        lambda: dims_.rate_dimension_refresh_from(base.tasa, s, day, day).table,
     )
+    return Dims(op, ta, ra)
 
 
 def usage_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     base = _dims_at(s, _dt.date(2024, 3, 1))
     state = usage_fact_rows(s, base, registered_before=_dt.date(2024, 3, 1)).table
-    res, _ = usage_fact_increment(s, state, _refreshed_dims(s, base), _dt.date(2024, 4, 1))
+    refreshed, progress = run_concurrently(lambda: _refreshed_dims(s, base), lambda: load_progress(state, "sk_fecha"))
+    res, _ = usage_fact_increment(s, state, refreshed, _dt.date(2024, 4, 1), progress)
     return res.table
 
 
@@ -302,8 +307,11 @@ def shipment_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     base = dims_.operator_dimension_load(s, _dt.date(2024, 3, 1)).table
     state = shipment_fact_rows(s, Dims(base), registered_before=_dt.date(2024, 3, 1)).table
-    refreshed = dims_.operator_dimension_refresh_from(base, s, _dt.date(2024, 4, 1), _dt.date(2024, 4, 1)).table
-    res, _ = shipment_fact_increment(s, state, Dims(refreshed), _dt.date(2024, 4, 1))
+    refreshed, progress = run_concurrently(
+        lambda: dims_.operator_dimension_refresh_from(base, s, _dt.date(2024, 4, 1), _dt.date(2024, 4, 1)).table,
+        lambda: load_progress(state, "sk_fecha_creacion"),
+    )
+    res, _ = shipment_fact_increment(s, state, Dims(refreshed), _dt.date(2024, 4, 1), progress)
     return res.table
 
 

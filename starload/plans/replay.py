@@ -18,6 +18,7 @@ from starload.config import EMPTY_MARK
 from starload.functions.dates import date_key, ntz_lit
 from starload.plans import dimensions as D
 from starload.plans.facts import Dims, shipment_fact_increment, usage_fact_increment, usage_feeds
+from starload.plans.parallel import run_concurrently
 from starload.operators.quality import first_violation
 from starload.sources.readers import Sources
 
@@ -122,9 +123,11 @@ def usage_monthly_replay(
     ra = _persist(spark, D.rate_dimension_load(sources, first_day).table, f"{sd}/dim_tasa_cambio/step={first_day}")
     for i, r in enumerate(run_days):
         batch = f"{sd}/fact_roaming/batch={r.isoformat()}"
-        op = _persist(spark, D.operator_dimension_refresh_from(op, sources, r, r).table, f"{sd}/dim_operador/step={r}")
-        ta = _persist(spark, D.tariff_dimension_refresh_from(ta, sources, r, r).table, f"{sd}/dim_tarifa/step={r}")
-        ra = _persist(spark, D.rate_dimension_refresh_from(ra, sources, r, r).table, f"{sd}/dim_tasa_cambio/step={r}")
+        op, ta, ra = run_concurrently(
+            lambda op=op, r=r: _persist(spark, D.operator_dimension_refresh_from(op, sources, r, r).table, f"{sd}/dim_operador/step={r}"),
+            lambda ta=ta, r=r: _persist(spark, D.tariff_dimension_refresh_from(ta, sources, r, r).table, f"{sd}/dim_tarifa/step={r}"),
+            lambda ra=ra, r=r: _persist(spark, D.rate_dimension_refresh_from(ra, sources, r, r).table, f"{sd}/dim_tasa_cambio/step={r}"),
+        )
         if _done(batch):
             continue
         fact = _fact_batches(spark, sd, "fact_roaming", run_days[:i])

@@ -13,6 +13,7 @@ from starload.plans.dimensions import (
     tariff_dimension_load,
 )
 from starload.plans.facts import Dims, shipment_fact_rows, usage_fact_rows
+from starload.plans.parallel import run_concurrently
 from starload.sources.readers import Sources
 from starload.sources.sinks import read_table
 
@@ -35,10 +36,12 @@ def initial_star(sources: Sources, with_ids: bool = True) -> Star:
     ``with_ids=False`` and skip the numbering shuffle.
     """
     spark = sources.spark
-    cal = calendar_dimension(spark)
-    op = operator_dimension_load(sources).table
-    ta = tariff_dimension_load(sources).table
-    ra = rate_dimension_load(sources).table
+    cal, op, ta, ra = run_concurrently(
+        lambda: calendar_dimension(spark),
+        lambda: operator_dimension_load(sources).table,
+        lambda: tariff_dimension_load(sources).table,
+        lambda: rate_dimension_load(sources).table,
+    )
     dims = Dims(op, ta, ra)
     usage = usage_fact_rows(sources, dims, with_ids=with_ids).table
     ship = shipment_fact_rows(sources, dims, with_ids=with_ids).table

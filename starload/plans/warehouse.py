@@ -26,6 +26,7 @@ from starload.plans.facts import (
     usage_fact_increment,
     usage_fact_rows,
 )
+from starload.plans.parallel import run_concurrently
 from starload.plans.star import TABLES, Star, read_star
 from starload.sources.readers import Sources
 from starload.sources.sinks import (
@@ -142,13 +143,13 @@ def initial_load(
     wh = warehouse.rstrip("/")
     counts: list[tuple[str, int, int]] = []
 
-    cal = D.calendar_dimension(spark)
-    dims = {
-        "dim_tiempo": (cal, None),
-        "dim_operador": D.operator_dimension_load(sources, params.operator_extract),
-        "dim_tarifa": D.tariff_dimension_load(sources, params.tariff_extract),
-        "dim_tasa_cambio": D.rate_dimension_load(sources, params.rates_started_before),
-    }
+    cal, op, ta, ra = run_concurrently(
+        lambda: D.calendar_dimension(spark),
+        lambda: D.operator_dimension_load(sources, params.operator_extract),
+        lambda: D.tariff_dimension_load(sources, params.tariff_extract),
+        lambda: D.rate_dimension_load(sources, params.rates_started_before),
+    )
+    dims = {"dim_tiempo": (cal, None), "dim_operador": op, "dim_tarifa": ta, "dim_tasa_cambio": ra}
     written: dict[str, DataFrame] = {}
     for name, res in dims.items():
         table, quarantine = res[0], res[1]
