@@ -201,32 +201,32 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
     spark = sources.spark
     wh = warehouse.rstrip("/")
     star = read_star(spark, wh)
-    stats: list[tuple[str, int, int, int]] = []
     steps = [
         ("dim_operador", lambda d: D.operator_dimension_refresh_from(d, sources, params.extract, params.run_day), star.dim_operador),
         ("dim_tarifa", lambda d: D.tariff_dimension_refresh_from(d, sources, params.extract, params.run_day), star.dim_tarifa),
         ("dim_tasa_cambio", lambda d: D.rate_dimension_refresh_from(d, sources, params.rates_started_before, params.run_day), star.dim_tasa_cambio),
     ]
-    new_dims: dict[str, DataFrame] = {"dim_tiempo": star.dim_tiempo}
-    for name, fn, current in steps:
+
+    def refresh_dimension(name, fn, current):
         res = fn(current)
         n_ins, n_closed = res.inserted.count(), res.closed.count()
         n_q = res.quarantine.count()
-        if n_ins or n_closed:
-            gen = write_generation(res.table, f"{wh}/{name}")
-            back = read_generation(spark, f"{wh}/{name}", gen)
-            _check(name, key_violations(back, name))
-            publish(f"{wh}/{name}", gen)
-            new_dims[name] = back
-        else:
-            new_dims[name] = current
-        stats.append((name, n_ins, n_closed, n_q))
+        if not (n_ins or n_closed):
+            return (name, n_ins, n_closed, n_q), current
+        gen = write_generation(res.table, f"{wh}/{name}")
+        back = read_generation(spark, f"{wh}/{name}", gen)
+        _check(name, key_violations(back, name))
+        publish(f"{wh}/{name}", gen)
+        return (name, n_ins, n_closed, n_q), back
+
+    # The three dimensions are independent: refresh them side by side.
+    done = run_concurrently(*[lambda step=step: refresh_dimension(*step) for step in steps])
+    new_dims = {"dim_tiempo": star.dim_tiempo, **{stat[0]: dim for stat, dim in done}}
+    stats = [stat for stat, _ in done]
 
     fdims = Dims(new_dims["dim_operador"], new_dims["dim_tarifa"], new_dims["dim_tasa_cambio"])
-    for name, fn, current in [
-        ("fact_roaming", usage_fact_increment, star.fact_roaming),
-        ("fact_envio_tap", shipment_fact_increment, star.fact_envio_tap),
-    ]:
+
+    def append_increment(name, fn, current):
         res, mark = fn(sources, current, fdims, params.registered_before)
         n_q = res.quarantine.count()
         n_ins = 0
@@ -235,7 +235,12 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
             back = spark.read.parquet(path)
             _check(name, violation_counts(back, name))
             n_ins = back.count()
-        stats.append((name, n_ins, 0, n_q))
+        return (name, n_ins, 0, n_q)
+
+    stats += run_concurrently(
+        lambda: append_increment("fact_roaming", usage_fact_increment, star.fact_roaming),
+        lambda: append_increment("fact_envio_tap", shipment_fact_increment, star.fact_envio_tap),
+    )
     return _report(spark, stats, "table_name string, rows_inserted bigint, rows_closed bigint, rows_quarantined bigint")
 
 
