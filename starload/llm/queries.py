@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, mixing, nearcopies, perplexity, rules, sharding
+from starload.llm import bpe, mixing, nearcopies, nearest, passages, perplexity, rules, sharding
 from starload.llm.words import WORD
 from starload.llm.work import table, written
 
@@ -80,3 +80,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are alike by four fifths."""
     return nearcopies.near_copies(table(spark, folder, "documents"), size=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that occur earlier in the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest others, by inner product, of every fiftieth embedding."""
+    rows = table(spark, folder, "embeddings").where(nearest.usable(F.col("embedding")))
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    items = rows.select(F.col("vec_id").alias("id"), scaled.alias("vector"))
+    found = nearest.largest_products(items, items.where(F.col("id") % 50 == 0), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
