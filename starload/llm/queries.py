@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, mixing, nearcopies, nearest, passages, perplexity, rules, sharding
+from starload.llm import bpe, mixing, nearcopies, nearest, pages, passages, perplexity, rules, sharding
 from starload.llm.words import WORD
 from starload.llm.work import table, written
 
@@ -95,3 +95,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     items = rows.select(F.col("vec_id").alias("id"), scaled.alias("vector"))
     found = nearest.largest_products(items, items.where(F.col("id") % 50 == 0), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
