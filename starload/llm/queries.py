@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, mixing, nearcopies, nearest, pages, passages, perplexity, rules, sharding
+from starload.llm import bpe, language_model, mixing, nearcopies, nearest, pages, passages, perplexity, rules, sharding
 from starload.llm.words import WORD
 from starload.llm.work import table, written
 
@@ -101,3 +101,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a model that has not seen a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
