@@ -101,7 +101,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     rows = sketches.select("id", F.explode("paths").alias("path"))
     found = None
     for depth in range(len(DEPTHS)):
-        rows = rows.withColumn("node", F.col("path")[depth])
+        rows = rows.select("id", "path", F.col("path")[depth].alias("node"))
         held = written(rows.groupBy("node").count().where("count > 1"), "node-sizes")
         rows = written(rows.join(held, "node"), "nodes")
         small = rows.where(F.col("count") <= NODE_SIZE).select("node", "id")
@@ -208,4 +208,4 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     by_set = sketches.select("id", "digest", "n_shingles").join(found, ["digest", "n_shingles"], "left")
     return by_set.select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
-    ).withColumn("kept", F.col(key) == F.col("component_id"))
+    ).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))

@@ -178,7 +178,7 @@ def measure(docs: DataFrame, model: TrigramModel, key: str = "doc_id", text: str
         model = shared.value
         for batch in pieces(batches, text):
             texts = Texts.of(batch.column(text))
-            spoken = np.array([model.languages[x or ""] for x in batch.column(language).to_pylist()], np.int64)
+            spoken = np.array([model.languages.get(x or "", 0) for x in batch.column(language).to_pylist()], np.int64)
             grams, of = _trigrams(texts)
             scored = np.bincount(of, minlength=len(texts))
             total = np.bincount(of, model.log2(spoken[of], grams), len(texts)) if len(of) else np.zeros(len(texts))

@@ -29,27 +29,27 @@ def statistics(text: Column) -> dict[str, Column]:
     chars = F.greatest(F.length(text), F.lit(1))
     share = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / chars
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    n = F.greatest(F.size("words"), F.lit(1))
+    n = F.greatest(F.size("__words"), F.lit(1))
     return {
-        "words": words,
-        "n_words": F.size("words").cast("double"),
-        "word_length": F.length(text) / n,
-        "distinct_words": F.size(F.array_distinct("words")) / n,
-        "symbols": share(r"[^\p{L}\p{N}\s.,;:'\"?!()-]+"),
-        "capitals": share(r"[^\p{Lu}]+") * -1 + 1,
-        "digits": share(r"[^\p{N}]+") * -1 + 1,
-        "shouts": share(r"[^!?]+") * -1 + 1,
-        "stops": share(r"[^.]+") * -1 + 1,
+        "__words": words,
+        "__n_words": F.size("__words").cast("double"),
+        "__word_length": F.length(text) / n,
+        "__distinct_words": F.size(F.array_distinct("__words")) / n,
+        "__symbols": share(r"[^\p{L}\p{N}\s.,;:'\"?!()-]+"),
+        "__capitals": share(r"[^\p{Lu}]+") * -1 + 1,
+        "__digits": share(r"[^\p{N}]+") * -1 + 1,
+        "__shouts": share(r"[^!?]+") * -1 + 1,
+        "__stops": share(r"[^.]+") * -1 + 1,
     }
 
 
-FEATURES = ["n_words", "word_length", "distinct_words", "symbols", "capitals", "digits", "shouts", "stops"]
+FEATURES = [f"__{x}" for x in "n_words word_length distinct_words symbols capitals digits shouts stops".split()]
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the statistics as columns; existing columns of these names are replaced."""
+    """Add the statistics as columns, whose names begin with two underscores."""
     columns = statistics(F.col(text))
-    return docs.withColumn("words", columns.pop("words")).withColumns(columns).drop("words")
+    return docs.withColumn("__words", columns.pop("__words")).withColumns(columns).drop("__words")
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Condition:
         return F.col(self.feature) > self.threshold if self.above else F.col(self.feature) <= self.threshold
 
     def __str__(self) -> str:
-        return f"{self.feature} {'>' if self.above else '<='} {self.threshold:.4g}"
+        return f"{self.feature.strip('_')} {'>' if self.above else '<='} {self.threshold:.4g}"
 
 
 Rule = tuple[Condition, ...]
