@@ -28,7 +28,7 @@ END = CLASSES - 1  # the end of a text, also what stands before its start
 FREQUENT = CLASSES - ENDINGS - 1
 # Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 1 << 20
-SIZE, LEARNERS, ROUNDS, STEPS, BATCH, NOISE = 32, 8, 3, 400, 4096, 64
+SIZE, LEARNERS, ROUNDS, STEPS, BATCH, NOISE = 32, 4, 3, 400, 1024, 64
 
 
 def _keys(texts: Texts) -> tuple[Words, np.ndarray]:
