@@ -37,6 +37,12 @@ def wall_micros(c: str | Column) -> Column:
     return F.unix_micros(utc)
 
 
+def wall_hour(c: str | Column) -> Column:
+    """The start of a wall-clock timestamp's hour, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.config import CALENDAR_END, CALENDAR_START
 from starload.functions.dates import ntz_lit
 from starload.functions.text import clean
 from starload.operators.dedup import pick_per_key
@@ -121,18 +122,24 @@ def traffic_forecast(
     sources: Sources,
     horizon_days: int = 28,
     min_share: float = 0.02,
-    span: tuple[_dt.date, _dt.date] = (_dt.date(2024, 1, 1), _dt.date(2024, 6, 30)),
+    span: tuple[_dt.date, _dt.date] | None = None,
 ) -> DataFrame:
     """Daily data volume forecast for each carrier holding at least ``min_share`` of the volume.
 
     The model per carrier is a linear trend plus a weekday effect, fitted by
     least squares on the carrier's daily totals (idle days count 0) over
-    ``span``; the forecast covers ``horizon_days`` days after the span.
+    ``span``; the forecast covers ``horizon_days`` days after the span. By
+    default the span is that of the sessions whose day lies in the calendar.
     """
     sessions = sources.table("byte_gprs_sv").select(
         "id_sesion", "id_operador", F.col("fecha_hora_conexion").alias("fecha_hora"), "total_volumen_kb", "fecha_registro"
     )
     vol = pick_per_key(sessions, ["id_sesion"], [F.col("fecha_registro")], highest=False)
+    if span is None:
+        day = F.to_date("fecha_hora")
+        span = vol.where(day.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))).agg(F.min(day), F.max(day)).first()
+        if span[0] is None:
+            return sources.spark.createDataFrame([], _FORECAST_SCHEMA)
     lo, hi = F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date")
     daily = (
         vol.where(F.to_date("fecha_hora").between(lo, hi))

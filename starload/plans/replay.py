@@ -8,7 +8,6 @@ across steps and a stopped replay resumes after the last completed step.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,20 +19,16 @@ from starload.plans import dimensions as D
 from starload.plans.facts import Dims, shipment_fact_increment, usage_fact_increment, usage_feeds
 from starload.plans.parallel import run_concurrently
 from starload.operators.quality import first_violation
+from starload.sources.files import done
 from starload.sources.readers import Sources
 
 MONTHLY_RUN_DAYS = [_dt.date(2024, m, 1) for m in range(2, 8)]
 FIRST_RUN_DAY = _dt.date(2024, 1, 1)
 
 
-def _done(path: str) -> bool:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(os.path.join(p, "_SUCCESS"))
-
-
 def _persist(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a step's result once and read it back (a rerun reuses it)."""
-    if not _done(path):
+    if not done(path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -49,7 +44,7 @@ def _stepwise(
     dim = None
     for i, day in enumerate(days):
         path = f"{state_dir.rstrip('/')}/{name}/step={day.isoformat()}"
-        if _done(path):
+        if done(path):
             dim = spark.read.parquet(path)
             continue
         dim = _persist(spark, first(day) if i == 0 else step(dim, day), path)
@@ -100,7 +95,7 @@ def _fact_batches(spark: SparkSession, state_dir: str, name: str, days: Sequence
     parts = []
     for d in days:
         path = f"{state_dir.rstrip('/')}/{name}/batch={d.isoformat()}"
-        if _done(path):
+        if done(path):
             parts.append(spark.read.parquet(path))
     if not parts:
         return None
@@ -128,7 +123,7 @@ def usage_monthly_replay(
             lambda ta=ta, r=r: _persist(spark, D.tariff_dimension_refresh_from(ta, sources, r, r).table, f"{sd}/dim_tarifa/step={r}"),
             lambda ra=ra, r=r: _persist(spark, D.rate_dimension_refresh_from(ra, sources, r, r).table, f"{sd}/dim_tasa_cambio/step={r}"),
         )
-        if _done(batch):
+        if done(batch):
             continue
         fact = _fact_batches(spark, sd, "fact_roaming", run_days[:i])
         res, _ = usage_fact_increment(sources, fact, Dims(op, ta, ra), r)
@@ -151,7 +146,7 @@ def shipment_monthly_replay(
     for i, r in enumerate(run_days):
         batch = f"{sd}/fact_envio_tap/batch={r.isoformat()}"
         op = _persist(spark, D.operator_dimension_refresh_from(op, sources, r, r).table, f"{sd}/dim_operador/step={r}")
-        if _done(batch):
+        if done(batch):
             continue
         fact = _fact_batches(spark, sd, "fact_envio_tap", run_days[:i])
         res, _ = shipment_fact_increment(sources, fact, Dims(op), r)

@@ -134,9 +134,8 @@ def _daily_known(star: Star) -> DataFrame:
 def carrier_day_grid(daily: DataFrame, last_day: _dt.date) -> DataFrame:
     """Every day from each carrier's first active day to ``last_day``, values 0 when idle."""
     first = daily.groupBy("nk_id_operador").agg(F.min("fecha").alias("__first"))
-    grid = first.select(
-        "nk_id_operador", F.explode(F.sequence("__first", F.lit(last_day).cast("date"))).alias("fecha")
-    ).where(F.col("fecha") <= F.lit(last_day).cast("date"))
+    started = first.where(F.col("__first") <= F.lit(last_day).cast("date"))
+    grid = started.select("nk_id_operador", F.explode(F.sequence("__first", F.lit(last_day).cast("date"))).alias("fecha"))
     return grid.join(daily, ["nk_id_operador", "fecha"], "left").withColumn(
         "__active", F.col("volumen_kb").isNotNull().cast("int")
     )

@@ -3,8 +3,8 @@
 A table is a folder of Parquet files. Replacing a table writes a new
 generation folder and then points the table at it, so a reader never sees a
 half-written table and a job can read the old generation while writing the
-new one. The pointer is a small file renamed into place, which needs a
-shared POSIX folder (NFS, a FUSE-mounted bucket or a local disk in tests).
+new one. The pointer is a small file renamed into place, on any file system
+that Spark writes to.
 Facts are appended as one batch folder per load, kept beside the generation
 they extend (a full reload starts with no batches); rewriting the same batch
 replaces it, which makes a rerun after a stop idempotent.
@@ -13,12 +13,13 @@ replaces it, which makes a rerun after a stop idempotent.
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.sources import files
+
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables: the session's checkpoint dir.
@@ -43,25 +44,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/starload/{job}/{uuid.uuid4().hex}"
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _read_pointer(table_dir: str) -> str | None:
-    p = os.path.join(_local(table_dir), "_CURRENT")
-    if not os.path.exists(p):
-        return None
-    with open(p) as fh:
-        return json.load(fh)["generation"]
+    content = files.read_text(f"{table_dir.rstrip('/')}/_CURRENT")
+    return None if content is None else json.loads(content)["generation"]
 
 
 def _write_pointer(table_dir: str, generation: str) -> None:
-    d = _local(table_dir)
-    os.makedirs(d, exist_ok=True)
-    tmp = os.path.join(d, f"._CURRENT.{uuid.uuid4().hex}")
-    with open(tmp, "w") as fh:
-        json.dump({"generation": generation}, fh)
-    os.replace(tmp, os.path.join(d, "_CURRENT"))
+    files.replace_text(f"{table_dir.rstrip('/')}/_CURRENT", json.dumps({"generation": generation}))
 
 
 def write_generation(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
@@ -106,7 +95,7 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str, partition_by: lis
 
 
 def batch_done(table_dir: str, batch_id: str) -> bool:
-    return os.path.exists(os.path.join(_local(_batches_dir(table_dir)), f"batch={batch_id}", "_SUCCESS"))
+    return files.done(f"{_batches_dir(table_dir)}/batch={batch_id}")
 
 
 def read_table(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
@@ -119,16 +108,10 @@ def read_table(spark: SparkSession, table_dir: str, schema=None) -> DataFrame |
     reader = spark.read if schema is None else spark.read.schema(schema)
     if generation is not None:
         parts.append(reader.parquet(f"{table_dir.rstrip('/')}/{generation}"))
-    batches_uri = _batches_dir(table_dir)
-    batches = _local(batches_uri)
-    if os.path.isdir(batches):
-        done = [
-            f"{batches_uri}/{b}"
-            for b in sorted(os.listdir(batches))
-            if os.path.exists(os.path.join(batches, b, "_SUCCESS"))
-        ]
-        for b in done:
-            parts.append(reader.parquet(b))
+    batches = _batches_dir(table_dir)
+    for name in files.names(batches):
+        if files.done(f"{batches}/{name}"):
+            parts.append(reader.parquet(f"{batches}/{name}"))
     if not parts:
         return None
     out = parts[0]

@@ -9,10 +9,10 @@ served from memory.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable
 from typing import TypeVar
 
+from starload.sources.files import fingerprint
 from starload.sources.readers import Sources
 
 T = TypeVar("T")
@@ -20,25 +20,10 @@ T = TypeVar("T")
 _BUILT: dict[tuple, object] = {}
 
 
-def _fingerprint(path: str) -> tuple:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return (path,)
-    if os.path.isfile(local):
-        st = os.stat(local)
-        return (path, st.st_mtime_ns, st.st_size)
-    parts = []
-    for root, _, files in os.walk(local):
-        for f in sorted(files):
-            st = os.stat(os.path.join(root, f))
-            parts.append((f, st.st_mtime_ns, st.st_size))
-    return (path, tuple(parts))
-
-
 def remembered(sources: Sources, tables: Iterable[str], key: tuple, build: Callable[[], T]) -> T:
     """``build()`` once per application, source snapshot of ``tables`` and ``key``."""
     app = sources.spark.sparkContext.applicationId
-    full = (app, key, tuple(_fingerprint(sources.path(t)) for t in tables))
+    full = (app, key, tuple(fingerprint(sources.path(t)) for t in tables))
     if full not in _BUILT:
         _BUILT[full] = build()
     return _BUILT[full]
