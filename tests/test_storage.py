@@ -9,6 +9,7 @@ from starload.functions.dates import wall_hour
 from starload.plans import replay
 from starload.plans.reports import carrier_day_grid
 from starload.sources import Sources, files, sinks
+from starload.streaming.loads import BatchFolders
 
 
 @pytest.fixture
@@ -60,3 +61,20 @@ def test_day_grid_leaves_out_carriers_that_start_later(spark):
     daily = spark.createDataFrame([("A", dt.date(2024, 6, 29), 1.0), ("B", dt.date(2024, 7, 2), 1.0)], "nk_id_operador string, fecha date, volumen_kb double")
     grid = carrier_day_grid(daily, dt.date(2024, 6, 30))
     assert sorted((r.nk_id_operador, r.fecha.day) for r in grid.select("nk_id_operador", "fecha").collect()) == [("A", 29), ("A", 30)]
+
+
+def test_stream_batches_are_found_from_within_the_stream(spark, store):
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long").coalesce(1)
+    folders, seen = BatchFolders(f"{store}/loaded"), []
+
+    def load(batch, number):
+        seen.append(len(folders.done(exclude=number)))
+        folders.write(batch, number)
+
+    for ids in ((1, 2), (3,)):  # the second run goes on after a stop
+        rows(*ids).write.mode("append").parquet(f"{store}/landing")
+        stream = spark.readStream.schema("id long").parquet(f"{store}/landing")
+        writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{store}/state")
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert seen == [0, 1]
+    assert sorted(r.id for r in folders.read(spark, "id long").collect()) == [1, 2, 3]
