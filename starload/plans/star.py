@@ -52,7 +52,7 @@ def read_star(spark: SparkSession, warehouse: str) -> Star:
     """The star as last published under ``warehouse``."""
     parts = {}
     for t in TABLES:
-        df = read_table(spark, f"{warehouse.rstrip('/')}/{t}")
+        df = read_table(spark, warehouse, t)
         if df is None:
             raise FileNotFoundError(f"table {t} not found under {warehouse}")
         parts[t] = df

@@ -1,16 +1,16 @@
 """Whole-star jobs: the initial load, the refresh, and the publish checks.
 
-The initial load writes the calendar and the three dimensions, reads them
-back (so facts look keys up in exactly what was written), builds both facts,
-validates them and only then publishes them. The refresh applies type-2
-refreshes to the dimensions, publishes them, and appends new facts as one
-idempotent batch per fact table.
+Both write dimensions first and read them back, so facts look keys up in
+exactly what was written. All tables, and the rows set aside with their
+reasons, are written and checked before one publish makes them visible
+together; a failure at any step leaves the published star as it was.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from typing import NamedTuple
+from collections.abc import Callable
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from starload.plans import dimensions as D
 from starload.plans.facts import (
     Dims,
     high_water_mark_df,
+    load_progress,
     shipment_fact_increment,
     shipment_fact_rows,
     usage_fact_increment,
@@ -29,14 +30,7 @@ from starload.plans.facts import (
 from starload.plans.parallel import run_concurrently
 from starload.plans.star import TABLES, Star, read_star
 from starload.sources.readers import Sources
-from starload.sources.sinks import (
-    append_batch,
-    publish,
-    read_generation,
-    read_table,
-    replace_table,
-    write_generation,
-)
+from starload.sources.sinks import manifest, publish, read_parts, write_part
 
 PRIMARY_KEYS = {
     "dim_tiempo": "sk_fecha",
@@ -64,7 +58,7 @@ FACT_REFERENCES = {
 
 
 class LoadFailed(RuntimeError):
-    """A load step failed its checks; earlier published tables are intact."""
+    """A load step failed; the published star is as it was before."""
 
     def __init__(self, step: str, detail: str):
         super().__init__(f"{step}: {detail}")
@@ -111,6 +105,30 @@ def _check(step: str, violations: DataFrame) -> None:
         raise LoadFailed(step, f"constraint violations, e.g. {rows}")
 
 
+def _step(name: str, run: Callable[[], Any]) -> Any:
+    """Run a step; whatever stops it is reported under its name."""
+    try:
+        return run()
+    except LoadFailed:
+        raise
+    except Exception as fault:
+        raise LoadFailed(name, str(fault)) from fault
+
+
+def _checked(table: DataFrame, name: str, dims: dict[str, DataFrame]) -> DataFrame:
+    """``table`` if its columns, its keys and, for a fact, its references are right."""
+    _check(name, violation_counts(table, name))
+    _check(name, key_violations(table, name))
+    if name in FACT_REFERENCES:
+        _check(name, reference_violations(table, name, dims))
+    return table
+
+
+def quarantine(name: str) -> str:
+    """The table that holds the rows set aside from another, with their reasons."""
+    return f"quarantine/{name}"
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -131,55 +149,46 @@ def initial_load(
 ) -> DataFrame:
     """Build and publish the whole star; returns rows loaded and quarantined per table.
 
-    Dimensions are published first; facts are written, validated against not
-    null, length, range, key uniqueness and calendar reference rules, and only
-    then published. On failure :class:`LoadFailed` names the step and the
-    tables published before it stay intact. With ``partition_facts`` the facts
+    Tables are checked against not null, length, range, key uniqueness and
+    reference rules. On failure :class:`LoadFailed` names the step, and the
+    star published before stays intact. With ``partition_facts`` the facts
     are written in one folder per date key, straight from the numbering
     shuffle (no extra exchange), so later reads and refreshes prune by day;
     it pays off once each day holds many rows per task.
     """
     spark = sources.spark
-    wh = warehouse.rstrip("/")
+    parts: dict[str, list[str]] = {}
+    written: dict[str, DataFrame] = {}
     counts: list[tuple[str, int, int]] = []
 
-    cal, op, ta, ra = run_concurrently(
-        lambda: D.calendar_dimension(spark),
-        lambda: D.operator_dimension_load(sources, params.operator_extract),
-        lambda: D.tariff_dimension_load(sources, params.tariff_extract),
-        lambda: D.rate_dimension_load(sources, params.rates_started_before),
-    )
-    dims = {"dim_tiempo": (cal, None), "dim_operador": op, "dim_tarifa": ta, "dim_tasa_cambio": ra}
-    written: dict[str, DataFrame] = {}
-    for name, res in dims.items():
-        table, quarantine = res[0], res[1]
-        gen = write_generation(table, f"{wh}/{name}")
-        back = read_generation(spark, f"{wh}/{name}", gen)
-        _check(name, violation_counts(back, name))
-        _check(name, key_violations(back, name))
-        publish(f"{wh}/{name}", gen)
-        written[name] = back
-        nq = 0
-        if quarantine is not None:
-            replace_table(quarantine, f"{wh}/quarantine/{name}")
-            nq = read_table(spark, f"{wh}/quarantine/{name}").count()
-        counts.append((name, back.count(), nq))
-
-    fdims = Dims(written["dim_operador"], written["dim_tarifa"], written["dim_tasa_cambio"])
-    facts = {
-        "fact_roaming": usage_fact_rows(sources, fdims, params.registered_before),
-        "fact_envio_tap": shipment_fact_rows(sources, fdims, params.registered_before),
+    def store(name: str, table: DataFrame, aside: DataFrame | None) -> None:
+        parts[name] = [write_part(table, warehouse, name, _fact_partitions(name, partition_facts))]
+        written[name] = _checked(read_parts(spark, warehouse, parts[name]), name, written)
+        n_aside = 0
+        if aside is not None:
+            parts[quarantine(name)] = [write_part(aside, warehouse, quarantine(name))]
+            n_aside = read_parts(spark, warehouse, parts[quarantine(name)]).count()
+        counts.append((name, written[name].count(), n_aside))
+
+    built = {
+        "dim_tiempo": lambda: (D.calendar_dimension(spark), None),
+        "dim_operador": lambda: D.operator_dimension_load(sources, params.operator_extract),
+        "dim_tarifa": lambda: D.tariff_dimension_load(sources, params.tariff_extract),
+        "dim_tasa_cambio": lambda: D.rate_dimension_load(sources, params.rates_started_before),
     }
-    for name, res in facts.items():
-        gen = write_generation(res.table, f"{wh}/{name}", _fact_partitions(name, partition_facts))
-        back = read_generation(spark, f"{wh}/{name}", gen)
-        _check(name, violation_counts(back, name))
-        _check(name, key_violations(back, name))
-        _check(name, reference_violations(back, name, written))
-        publish(f"{wh}/{name}", gen)
-        replace_table(res.quarantine, f"{wh}/quarantine/{name}")
-        nq = read_table(spark, f"{wh}/quarantine/{name}").count()
-        counts.append((name, back.count(), nq))
+    dims = run_concurrently(*[lambda name=name, build=build: _step(name, build) for name, build in built.items()])
+    for name, result in zip(built, dims):
+        _step(name, lambda: store(name, result[0], result[1]))
+
+    keys = Dims(written["dim_operador"], written["dim_tarifa"], written["dim_tasa_cambio"])
+    for name, rows in {"fact_roaming": usage_fact_rows, "fact_envio_tap": shipment_fact_rows}.items():
+
+        def load() -> None:
+            result = rows(sources, keys, params.registered_before)
+            store(name, result.table, result.quarantine)
+
+        _step(name, load)
+    publish(warehouse, parts)
     return _report(spark, counts, "table_name string, rows_loaded bigint, rows_quarantined bigint")
 
 
@@ -194,53 +203,61 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
     """Refresh the published star: dimensions first, then fact increments.
 
     Returns rows inserted, versions closed and rows quarantined per table.
-    Dimension snapshots are published only when something changed; facts are
-    appended as the batch named after the high-water mark they start from, so
-    a rerun after a stop rewrites the same batch or finds nothing new.
+    A dimension is rewritten only when something changed. Facts start after
+    the high-water mark, so a rerun finds nothing new, and after a stop it
+    starts from what was published before. Each run adds the rows that it set
+    aside to the quarantine, with its ``run_day``; a row that is still wrong
+    in a later run is there once for each. On failure :class:`LoadFailed`
+    names the step and nothing is published.
     """
     spark = sources.spark
-    wh = warehouse.rstrip("/")
-    star = read_star(spark, wh)
-    steps = [
-        ("dim_operador", lambda d: D.operator_dimension_refresh_from(d, sources, params.extract, params.run_day), star.dim_operador),
-        ("dim_tarifa", lambda d: D.tariff_dimension_refresh_from(d, sources, params.extract, params.run_day), star.dim_tarifa),
-        ("dim_tasa_cambio", lambda d: D.rate_dimension_refresh_from(d, sources, params.rates_started_before, params.run_day), star.dim_tasa_cambio),
-    ]
-
-    def refresh_dimension(name, fn, current):
-        res = fn(current)
-        n_ins, n_closed = res.inserted.count(), res.closed.count()
-        n_q = res.quarantine.count()
-        if not (n_ins or n_closed):
-            return (name, n_ins, n_closed, n_q), current
-        gen = write_generation(res.table, f"{wh}/{name}")
-        back = read_generation(spark, f"{wh}/{name}", gen)
-        _check(name, key_violations(back, name))
-        publish(f"{wh}/{name}", gen)
-        return (name, n_ins, n_closed, n_q), back
+    star = read_star(spark, warehouse)
+    before = manifest(warehouse)
+    parts: dict[str, list[str]] = {}
+    dims = {"dim_tiempo": star.dim_tiempo}
+
+    def set_aside(name: str, rows: DataFrame) -> int:
+        table = quarantine(name)
+        part = write_part(rows.withColumn("run_day", F.lit(params.run_day)), warehouse, table)
+        n = read_parts(spark, warehouse, [part]).count()
+        if n:
+            parts[table] = [*before.get(table, []), part]
+        return n
+
+    def refresh_dimension(name: str, refreshed: Callable[..., D.RefreshResult], *source: Any) -> tuple[str, int, int, int]:
+        dims[name] = getattr(star, name)
+        result = refreshed(dims[name], sources, *source, params.run_day)
+        inserted, closed = result.inserted.count(), result.closed.count()
+        if inserted or closed:
+            parts[name] = [write_part(result.table, warehouse, name)]
+            dims[name] = _checked(read_parts(spark, warehouse, parts[name]), name, dims)
+        return name, inserted, closed, set_aside(name, result.quarantine)
 
     # The three dimensions are independent: refresh them side by side.
-    done = run_concurrently(*[lambda step=step: refresh_dimension(*step) for step in steps])
-    new_dims = {"dim_tiempo": star.dim_tiempo, **{stat[0]: dim for stat, dim in done}}
-    stats = [stat for stat, _ in done]
-
-    fdims = Dims(new_dims["dim_operador"], new_dims["dim_tarifa"], new_dims["dim_tasa_cambio"])
-
-    def append_increment(name, fn, current):
-        res, mark = fn(sources, current, fdims, params.registered_before)
-        n_q = res.quarantine.count()
-        n_ins = 0
-        if not res.table.isEmpty():
-            path = append_batch(res.table, f"{wh}/{name}", f"after{mark}", _fact_partitions(name, partition_facts))
-            back = spark.read.parquet(path)
-            _check(name, violation_counts(back, name))
-            n_ins = back.count()
-        return (name, n_ins, 0, n_q)
-
-    stats += run_concurrently(
-        lambda: append_increment("fact_roaming", usage_fact_increment, star.fact_roaming),
-        lambda: append_increment("fact_envio_tap", shipment_fact_increment, star.fact_envio_tap),
-    )
+    steps = [
+        ("dim_operador", D.operator_dimension_refresh_from, params.extract),
+        ("dim_tarifa", D.tariff_dimension_refresh_from, params.extract),
+        ("dim_tasa_cambio", D.rate_dimension_refresh_from, params.rates_started_before),
+    ]
+    stats = run_concurrently(*[lambda step=step: _step(step[0], lambda: refresh_dimension(*step)) for step in steps])
+    keys = Dims(dims["dim_operador"], dims["dim_tarifa"], dims["dim_tasa_cambio"])
+
+    def append_increment(name: str, increment: Callable[..., Any]) -> tuple[str, int, int, int]:
+        current = getattr(star, name)
+        mark, top = load_progress(current, FACT_DATE_KEYS[name])
+        result, _ = increment(sources, current, keys, params.registered_before, (mark, top))
+        part = write_part(result.table, warehouse, name, _fact_partitions(name, partition_facts))
+        rows = read_parts(spark, warehouse, [part])
+        inserted = rows.count()
+        if inserted:
+            _checked(rows, name, dims)
+            _check(name, rows.where(F.col(PRIMARY_KEYS[name]) <= top))  # ids of earlier facts
+            parts[name] = [*before[name], part]
+        return name, inserted, 0, set_aside(name, result.quarantine)
+
+    facts = [("fact_roaming", usage_fact_increment), ("fact_envio_tap", shipment_fact_increment)]
+    stats += run_concurrently(*[lambda fact=fact: _step(fact[0], lambda: append_increment(*fact)) for fact in facts])
+    publish(warehouse, parts)
     return _report(spark, stats, "table_name string, rows_inserted bigint, rows_closed bigint, rows_quarantined bigint")
 
 

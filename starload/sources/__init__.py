@@ -2,7 +2,7 @@
 
 from starload.sources.readers import Sources, read_jdbc
 from starload.sources.schemas import SOURCE_SCHEMAS, TARGETS, USAGE_FEEDS, target_columns, target_schema
-from starload.sources.sinks import append_batch, new_run_dir, read_table, replace_table, work_dir
+from starload.sources.sinks import new_run_dir, read_table, replace_tables, work_dir
 
 __all__ = [
     "Sources",
@@ -12,9 +12,8 @@ __all__ = [
     "USAGE_FEEDS",
     "target_columns",
     "target_schema",
-    "append_batch",
     "new_run_dir",
     "read_table",
-    "replace_table",
+    "replace_tables",
     "work_dir",
 ]

@@ -1,13 +1,11 @@
 """Writers of warehouse tables.
 
-A table is a folder of Parquet files. Replacing a table writes a new
-generation folder and then points the table at it, so a reader never sees a
-half-written table and a job can read the old generation while writing the
-new one. The pointer is a small file renamed into place, on any file system
-that Spark writes to.
-Facts are appended as one batch folder per load, kept beside the generation
-they extend (a full reload starts with no batches); rewriting the same batch
-replaces it, which makes a rerun after a stop idempotent.
+A warehouse is a folder with one small manifest that names, for each table,
+the Parquet folders it consists of. Writing adds a folder that no reader sees;
+publishing renames a new manifest into place, so any number of tables change
+together or not at all, on any file system that Spark writes to. What a
+stopped job has written stays out of the manifest, so a rerun never repeats
+rows. One job at a time may publish to a warehouse.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,77 +44,40 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/starload/{job}/{uuid.uuid4().hex}"
 
 
-def _read_pointer(table_dir: str) -> str | None:
-    content = files.read_text(f"{table_dir.rstrip('/')}/_CURRENT")
-    return None if content is None else json.loads(content)["generation"]
+def manifest(warehouse: str) -> dict[str, list[str]]:
+    """The folders of every published table, relative to the warehouse; empty if nothing is published."""
+    content = files.read_text(f"{warehouse.rstrip('/')}/_CURRENT")
+    return {} if content is None else json.loads(content)
 
 
-def _write_pointer(table_dir: str, generation: str) -> None:
-    files.replace_text(f"{table_dir.rstrip('/')}/_CURRENT", json.dumps({"generation": generation}))
-
-
-def write_generation(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new, not yet published generation of a table; returns its name."""
-    generation = f"gen={uuid.uuid4().hex}"
+def write_part(df: DataFrame, warehouse: str, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a folder of ``table`` that is not published yet; returns its relative path."""
+    part = f"{table}/part-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_dir.rstrip('/')}/{generation}")
-    return generation
-
-
-def publish(table_dir: str, generation: str) -> None:
-    """Make a written generation the table's content, in one atomic rename."""
-    _write_pointer(table_dir, generation)
-
-
-def read_generation(spark: SparkSession, table_dir: str, generation: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{generation}")
+    writer.parquet(f"{warehouse.rstrip('/')}/{part}")
+    return part
 
 
-def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new content of a table and publish it; returns the generation path."""
-    generation = write_generation(df, table_dir, partition_by)
-    publish(table_dir, generation)
-    return f"{table_dir.rstrip('/')}/{generation}"
+def read_parts(spark: SparkSession, warehouse: str, parts: Sequence[str]) -> DataFrame:
+    """The rows of some written folders, published or not; a column that one lacks is null there."""
+    found = [spark.read.parquet(f"{warehouse.rstrip('/')}/{part}") for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
-def _batches_dir(table_dir: str) -> str:
-    generation = _read_pointer(table_dir) or "gen=empty"
-    return f"{table_dir.rstrip('/')}/{generation}.batches"
+def publish(warehouse: str, tables: Mapping[str, Sequence[str]]) -> None:
+    """Let these tables consist of these folders, all at once; other tables stay as they are."""
+    content = {**manifest(warehouse), **{name: list(parts) for name, parts in tables.items()}}
+    files.replace_text(f"{warehouse.rstrip('/')}/_CURRENT", json.dumps(content, indent=1))
 
 
-def append_batch(df: DataFrame, table_dir: str, batch_id: str, partition_by: list[str] | None = None) -> str:
-    """Append ``df`` to a fact table as batch ``batch_id``; rewriting a batch replaces it."""
-    path = f"{_batches_dir(table_dir)}/batch={batch_id}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
+def replace_tables(warehouse: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write all tables, then publish them together in place of their earlier content."""
+    publish(warehouse, {name: [write_part(df, warehouse, name)] for name, df in tables.items()})
 
-def batch_done(table_dir: str, batch_id: str) -> bool:
-    return files.done(f"{_batches_dir(table_dir)}/batch={batch_id}")
 
-
-def read_table(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """Current content of a table written by this module, or None if absent.
-
-    A table is its current generation plus the batches appended after it.
-    """
-    parts = []
-    generation = _read_pointer(table_dir)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if generation is not None:
-        parts.append(reader.parquet(f"{table_dir.rstrip('/')}/{generation}"))
-    batches = _batches_dir(table_dir)
-    for name in files.names(batches):
-        if files.done(f"{batches}/{name}"):
-            parts.append(reader.parquet(f"{batches}/{name}"))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+def read_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+    """The published content of a table, or None if there is none."""
+    parts = manifest(warehouse).get(table)
+    return read_parts(spark, warehouse, parts) if parts else None

@@ -21,15 +21,17 @@ def store(spark, tmp_path):
 
 
 def test_tables_are_replaced_and_extended_in_any_store(spark, store):
-    table, rows = f"{store}/fact", lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
-    assert sinks.read_table(spark, table) is None
-    sinks.replace_table(rows(1, 2), table)
-    for _ in range(2):
-        sinks.append_batch(rows(3), table, "b1")
-    assert sinks.batch_done(table, "b1") and not sinks.batch_done(table, "b2")
-    assert sorted(r.id for r in sinks.read_table(spark, table).collect()) == [1, 2, 3]
-    sinks.replace_table(rows(9), table)
-    assert [r.id for r in sinks.read_table(spark, table).collect()] == [9]
+    ids = lambda table: sorted(r.id for r in sinks.read_table(spark, store, table).collect())
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    assert sinks.read_table(spark, store, "fact") is None
+    sinks.replace_tables(store, {"fact": rows(1, 2), "other": rows(7)})
+    sinks.write_part(rows(3), store, "fact")  # a job that stops before it publishes
+    assert ids("fact") == [1, 2]
+    part = sinks.write_part(rows(3), store, "fact")
+    sinks.publish(store, {"fact": [*sinks.manifest(store)["fact"], part]})
+    assert ids("fact") == [1, 2, 3] and ids("other") == [7]
+    sinks.replace_tables(store, {"fact": rows(9)})
+    assert ids("fact") == [9] and ids("other") == [7]
     assert not Path("viewfs:").exists()
 
 
