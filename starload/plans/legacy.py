@@ -21,6 +21,7 @@ from starload.operators.lookups import lookup_key, materialize, sized_broadcast
 from starload.plans.dimensions import latest_extract
 from starload.plans.facts import FactResult, number_facts, usage_feeds
 from starload.sources.readers import Sources
+from starload.sources.sinks import replace_tables
 
 # Long Spanish labels of the earlier tariff dimension.
 V1_TRAFFIC_LABELS = {"GPRS": "Datos Móviles", "PORTAL": "Llamadas de Voz", "CAMEL": "Servicios Inteligentes"}
@@ -172,3 +173,21 @@ def v1_shipment_fact(sources: Sources, run_time: _dt.datetime = _dt.datetime(202
         "intento_transmision", "cantidad_envios",
     )
 
+
+
+def load_tables(sources: Sources, warehouse: str) -> None:
+    """Build every table of the earlier design and replace them together, along with the rows set aside."""
+    operators, usage = v1_operator_dimension(sources), v1_usage_fact(sources)
+    replace_tables(
+        warehouse,
+        {
+            "dim_operador": operators.table,
+            "dim_tarifa": v1_tariff_dimension(sources),
+            "dim_servicio": v1_service_dimension(sources.spark),
+            "dim_estado_envio": v1_status_dimension(sources),
+            "fact_roaming": usage.table,
+            "fact_envio_tap": v1_shipment_fact(sources),
+            "quarantine/dim_operador": operators.quarantine,
+            "quarantine/fact_roaming": usage.quarantine,
+        },
+    )

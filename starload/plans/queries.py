@@ -34,7 +34,7 @@ from starload.plans.facts import (
 from starload.plans.facts import usage_feed_ingest as _usage_feed_ingest
 from starload.plans.star import initial_star, read_star
 from starload.sources.readers import Sources
-from starload.sources.sinks import new_run_dir
+from starload.sources.sinks import new_run_dir, read_table, replace_tables
 from starload.sources.snapshot import remembered
 
 
@@ -42,6 +42,13 @@ def _star(spark: SparkSession, source_dir: str, with_ids: bool = False):
     return initial_star(Sources(spark, source_dir), with_ids=with_ids)
 
 
+def _stored(spark: SparkSession, name: str, table: DataFrame, aside: DataFrame | None = None) -> DataFrame:
+    """Write a job's table, and the rows that it set aside, to a folder of their own; returns the table."""
+    where = new_run_dir(spark, name)
+    replace_tables(where, {name: table} | ({} if aside is None else {wh.quarantine(name): aside}))
+    return read_table(spark, where, name)
+
+
 # ----------------------------------------------------------------- star reports
 
 
@@ -173,14 +180,14 @@ def approx_volume_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def usage_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _usage_feed_ingest(Sources(spark, source_dir)).table
+    return _stored(spark, "usage_feed_ingest", *_usage_feed_ingest(Sources(spark, source_dir))[:2])
 
 
 # ----------------------------------------------------------------- shipments
 
 
 def shipment_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ship.shipment_log_ingest(Sources(spark, source_dir)).table
+    return _stored(spark, "shipment_log_ingest", *ship.shipment_log_ingest(Sources(spark, source_dir))[:2])
 
 
 def shipment_file_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,23 +406,23 @@ def expired_tariff_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def v1_operator_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return legacy.v1_operator_dimension(Sources(spark, source_dir)).table
+    return _stored(spark, "dim_operador", *legacy.v1_operator_dimension(Sources(spark, source_dir))[:2])
 
 
 def v1_tariff_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return legacy.v1_tariff_dimension(Sources(spark, source_dir))
+    return _stored(spark, "dim_tarifa", legacy.v1_tariff_dimension(Sources(spark, source_dir)))
 
 
 def v1_status_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return legacy.v1_status_dimension(Sources(spark, source_dir))
+    return _stored(spark, "dim_estado_envio", legacy.v1_status_dimension(Sources(spark, source_dir)))
 
 
 def v1_usage_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return legacy.v1_usage_fact(Sources(spark, source_dir)).table
+    return _stored(spark, "fact_roaming", *legacy.v1_usage_fact(Sources(spark, source_dir))[:2])
 
 
 def v1_shipment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return legacy.v1_shipment_fact(Sources(spark, source_dir))
+    return _stored(spark, "fact_envio_tap", legacy.v1_shipment_fact(Sources(spark, source_dir)))
 
 
 # ----------------------------------------------------------------- predictive

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans import warehouse
+from starload.plans import legacy, queries, warehouse
 from starload.plans.star import TABLES, read_star
 from starload.sources import Sources
 from starload.sources.sinks import manifest, read_table
@@ -57,3 +57,24 @@ def test_failed_jobs_change_nothing_and_quarantine_is_kept(spark, data_dir, tmp_
     report = warehouse.refresh(sources, where, warehouse.DEFAULT_REFRESH).collect()
     assert set_aside(spark, where, warehouse.DEFAULT_REFRESH.run_day) == {r.table_name: r.rows_quarantined for r in report}
     assert set_aside(spark, where) == aside
+
+
+def test_earlier_design_is_replaced_on_each_run(spark, data_dir, tmp_path):
+    sources, where = Sources(spark, str(data_dir / "odd")), str(tmp_path / "wh")
+    contents = []
+    for _ in range(2):
+        legacy.load_tables(sources, where)
+        contents.append({name: sorted(map(str, read_table(spark, where, name).collect())) for name in manifest(where)})
+    assert contents[0] == contents[1]
+    assert all(contents[0][name] for name in ["dim_operador", "dim_tarifa", "dim_servicio", "dim_estado_envio", "fact_roaming", "fact_envio_tap"])
+
+
+def test_ingest_writes_what_it_sets_aside(spark, data_dir, tmp_path, monkeypatch):
+    folder = str(data_dir / "odd")
+    monkeypatch.setattr(queries, "new_run_dir", lambda _, name: str(tmp_path / name))
+    log = Sources(spark, folder).table("byte_envio_tap_log").count()
+    passed = queries.shipment_log_ingest(spark, folder).count()
+    aside = read_table(spark, str(tmp_path / "shipment_log_ingest"), "quarantine/shipment_log_ingest")
+    assert aside.where("reason is not null").count() == log - passed > 0
+    queries.usage_feed_ingest(spark, folder)
+    assert read_table(spark, str(tmp_path / "usage_feed_ingest"), "quarantine/usage_feed_ingest").count() > 0
