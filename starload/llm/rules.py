@@ -9,6 +9,7 @@ so scoring needs no model object and no Python.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -132,7 +133,7 @@ def fit(
     ).fit(sample.select("label", array_to_vector(F.array(*features)).alias("x")))
     rules = list(dict.fromkeys(r for t in forest.trees for r in _paths(t._call_java("rootNode"), features)))
     if not rules:
-        return RuleModel(float(positive / total), {})
+        return RuleModel(math.log(positive / (total - positive)), {})
     met = sample.select("label", array_to_vector(F.array(*[holds(r).cast("double") for r in rules])).alias("x"))
     lasso = LogisticRegression(featuresCol="x", regParam=penalty, elasticNetParam=1.0, maxIter=40, standardization=False)
     model = lasso.fit(met)
