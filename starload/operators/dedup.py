@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digest(df: DataFrame) -> Column:
+    """Digest of a whole row; it tells copies from other rows without shuffling long texts."""
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of every row that differs from the others in any column."""
+    return df.select(*columns, row_digest(df).alias("__digest")).distinct().drop("__digest")
+
+
 def pick_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starload.config import CALENDAR_END, CALENDAR_START
 from starload.functions.dates import ntz_lit
 from starload.functions.text import clean
-from starload.operators.dedup import pick_per_key
+from starload.operators.dedup import distinct_rows, pick_per_key
 from starload.sources.readers import Sources
 
 FAILED = ["ERR", "RECH"]
@@ -35,7 +35,10 @@ def labelled_attempts(sources: Sources) -> DataFrame:
     Only inputs known when the attempt starts are kept: carrier, attempt
     number, CDR count, amount and creation time.
     """
-    log = sources.table("byte_envio_tap_log").distinct()
+    columns = [
+        "id_log", "id_operador", "estado_envio", "intento_transmision", "cantidad_cdrs_incluidos", "monto_total_sdr", "fecha_creacion"
+    ]
+    log = distinct_rows(sources.table("byte_envio_tap_log"), columns)
     status = clean("estado_envio")
     rows = log.where(status.isin("ENV", *FAILED)).select(
         "id_log",

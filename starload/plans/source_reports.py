@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import ntz_lit, wall_micros
 from starload.functions.text import clean
-from starload.operators.dedup import pick_per_key
+from starload.operators.dedup import pick_per_key, row_digest
 from starload.operators.lookups import sized_broadcast
 from starload.plans.dimensions import latest_extract
 from starload.plans.facts import usage_feeds
@@ -79,9 +79,10 @@ def duplicate_source_records(sources: Sources) -> DataFrame:
     """Record ids held by more than one row, exact copies told apart from re-deliveries."""
     parts = []
     for table, df, rid, _ in _record_tables(sources):
-        # Group whole rows first (partial aggregation shrinks copies), then per id.
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-        per_id = whole.groupBy(F.col(rid).alias("record_id")).agg(
+        # Join copies first, then count per id.
+        rows = df.select(F.col(rid).alias("record_id"), "fecha_registro", row_digest(df).alias("__digest"))
+        whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+        per_id = whole.groupBy("record_id").agg(
             F.sum("__n").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct"),
             F.min("fecha_registro").alias("first_registro"),
@@ -146,12 +147,14 @@ def master_key_check(sources: Sources) -> DataFrame:
     return out
 
 
-def approx_distinct_tariffs(sources: Sources, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct tariffs per carrier code (HyperLogLog++, ``rsd`` relative error)."""
+def approx_distinct_tariffs(sources: Sources) -> DataFrame:
+    """Distinct tariffs per carrier code.
+
+    The count is exact: each task reduces its rows to one per code and tariff,
+    so there is little left to estimate.
+    """
     feeds = usage_feeds(sources).select(clean("id_operador").alias("code"), "id_tarifa_aplicada")
-    return feeds.groupBy("code").agg(
-        F.approx_count_distinct("id_tarifa_aplicada", rsd).cast("double").alias("est_distinct_tariffs")
-    )
+    return feeds.distinct().groupBy("code").agg(F.count("id_tarifa_aplicada").cast("double").alias("est_distinct_tariffs"))
 
 
 def approx_top_operators(sources: Sources, min_share: float = 0.01) -> DataFrame:
