@@ -20,8 +20,9 @@ from starload.operators.keys import assign_keys, int_range_bucket, text_prefix_b
 from starload.operators.lookups import lookup_key, materialize, sized_broadcast
 from starload.plans.dimensions import latest_extract
 from starload.plans.facts import FactResult, number_facts, usage_feeds
+from starload.plans.warehouse import named_step, quarantine
 from starload.sources.readers import Sources
-from starload.sources.sinks import replace_tables
+from starload.sources.sinks import publish, read_parts, write_part
 
 # Long Spanish labels of the earlier tariff dimension.
 V1_TRAFFIC_LABELS = {"GPRS": "Datos Móviles", "PORTAL": "Llamadas de Voz", "CAMEL": "Servicios Inteligentes"}
@@ -37,7 +38,7 @@ V1_STATUS_LABELS = {
 V1_NO_STATUS = "SIN ESTADO"
 
 # The three services of the earlier usage fact, key order.
-V1_SERVICES = [(1, "GPRS - DATOS MÓVILES"), (2, "PORTAL - VOZ"), (3, "CAMEL - EVENTOS")]
+V1_SERVICES = [(1, "GPRS - Datos Móviles"), (2, "PORTAL - Voz"), (3, "CAMEL - Eventos")]
 _FEED_SERVICE = {"GPRS": 1, "PORTAL": 2, "CAMEL": 3}
 
 
@@ -175,19 +176,35 @@ def v1_shipment_fact(sources: Sources, run_time: _dt.datetime = _dt.datetime(202
 
 
 
-def load_tables(sources: Sources, warehouse: str) -> None:
-    """Build every table of the earlier design and replace them together, along with the rows set aside."""
-    operators, usage = v1_operator_dimension(sources), v1_usage_fact(sources)
-    replace_tables(
-        warehouse,
-        {
-            "dim_operador": operators.table,
-            "dim_tarifa": v1_tariff_dimension(sources),
-            "dim_servicio": v1_service_dimension(sources.spark),
-            "dim_estado_envio": v1_status_dimension(sources),
-            "fact_roaming": usage.table,
-            "fact_envio_tap": v1_shipment_fact(sources),
-            "quarantine/dim_operador": operators.quarantine,
-            "quarantine/fact_roaming": usage.quarantine,
-        },
-    )
+def load_tables(sources: Sources, warehouse: str) -> DataFrame:
+    """Build every table of the earlier design and replace them together; returns rows loaded and quarantined.
+
+    Rows set aside are written with their reason. A failure names its step
+    and leaves all earlier tables as they were.
+    """
+    jobs = {
+        "dim_operador": lambda: v1_operator_dimension(sources),
+        "dim_tarifa": lambda: v1_tariff_dimension(sources),
+        "dim_servicio": lambda: v1_service_dimension(sources.spark),
+        "dim_estado_envio": lambda: v1_status_dimension(sources),
+        "fact_roaming": lambda: v1_usage_fact(sources),
+        "fact_envio_tap": lambda: v1_shipment_fact(sources),
+    }
+    parts: dict[str, list[str]] = {}
+    counts: list[tuple[str, int, int]] = []
+
+    def store(table: str, rows: DataFrame) -> int:
+        parts[table] = [write_part(rows, warehouse, table)]
+        return read_parts(sources.spark, warehouse, parts[table]).count()
+
+    def load(name: str) -> None:
+        result = jobs[name]()
+        if isinstance(result, FactResult):
+            counts.append((name, store(name, result.table), store(quarantine(name), result.quarantine)))
+        else:
+            counts.append((name, store(name, result), 0))
+
+    for name in jobs:
+        named_step(name, lambda: load(name))
+    publish(warehouse, parts)
+    return sources.spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_quarantined bigint")

@@ -18,7 +18,7 @@ from starload.plans import dimensions as dims_
 from starload.plans import legacy
 from starload.plans import history_reports as hist
 from starload.plans import replay as rep
-from starload.plans import reports
+from starload.plans import reports, settlement
 from starload.plans import shipments as ship
 from starload.plans import source_reports as src
 from starload.plans import warehouse as wh
@@ -425,6 +425,21 @@ def v1_shipment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "fact_envio_tap", legacy.v1_shipment_fact(Sources(spark, source_dir)))
 
 
+def v1_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return legacy.load_tables(Sources(spark, source_dir), new_run_dir(spark, "v1_warehouse"))
+
+
+# ----------------------------------------------------------------- settlement
+
+
+def settlement_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return settlement.write_statements(Sources(spark, source_dir), new_run_dir(spark, "settlement"))
+
+
+def tap_record_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return settlement.tap_record_reconciliation(Sources(spark, source_dir))
+
+
 # ----------------------------------------------------------------- predictive
 
 

@@ -105,7 +105,7 @@ def _check(step: str, violations: DataFrame) -> None:
         raise LoadFailed(step, f"constraint violations, e.g. {rows}")
 
 
-def _step(name: str, run: Callable[[], Any]) -> Any:
+def named_step(name: str, run: Callable[[], Any]) -> Any:
     """Run a step; whatever stops it is reported under its name."""
     try:
         return run()
@@ -176,9 +176,9 @@ def initial_load(
         "dim_tarifa": lambda: D.tariff_dimension_load(sources, params.tariff_extract),
         "dim_tasa_cambio": lambda: D.rate_dimension_load(sources, params.rates_started_before),
     }
-    dims = run_concurrently(*[lambda name=name, build=build: _step(name, build) for name, build in built.items()])
+    dims = run_concurrently(*[lambda name=name, build=build: named_step(name, build) for name, build in built.items()])
     for name, result in zip(built, dims):
-        _step(name, lambda: store(name, result[0], result[1]))
+        named_step(name, lambda: store(name, result[0], result[1]))
 
     keys = Dims(written["dim_operador"], written["dim_tarifa"], written["dim_tasa_cambio"])
     for name, rows in {"fact_roaming": usage_fact_rows, "fact_envio_tap": shipment_fact_rows}.items():
@@ -187,7 +187,7 @@ def initial_load(
             result = rows(sources, keys, params.registered_before)
             store(name, result.table, result.quarantine)
 
-        _step(name, load)
+        named_step(name, load)
     publish(warehouse, parts)
     return _report(spark, counts, "table_name string, rows_loaded bigint, rows_quarantined bigint")
 
@@ -239,7 +239,7 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
         ("dim_tarifa", D.tariff_dimension_refresh_from, params.extract),
         ("dim_tasa_cambio", D.rate_dimension_refresh_from, params.rates_started_before),
     ]
-    stats = run_concurrently(*[lambda step=step: _step(step[0], lambda: refresh_dimension(*step)) for step in steps])
+    stats = run_concurrently(*[lambda step=step: named_step(step[0], lambda: refresh_dimension(*step)) for step in steps])
     keys = Dims(dims["dim_operador"], dims["dim_tarifa"], dims["dim_tasa_cambio"])
 
     def append_increment(name: str, increment: Callable[..., Any]) -> tuple[str, int, int, int]:
@@ -256,7 +256,7 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
         return name, inserted, 0, set_aside(name, result.quarantine)
 
     facts = [("fact_roaming", usage_fact_increment), ("fact_envio_tap", shipment_fact_increment)]
-    stats += run_concurrently(*[lambda fact=fact: _step(fact[0], lambda: append_increment(*fact)) for fact in facts])
+    stats += run_concurrently(*[lambda fact=fact: named_step(fact[0], lambda: append_increment(*fact)) for fact in facts])
     publish(warehouse, parts)
     return _report(spark, stats, "table_name string, rows_inserted bigint, rows_closed bigint, rows_quarantined bigint")
 

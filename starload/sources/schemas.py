@@ -57,6 +57,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("monto_total_sdr", _dec(14, 4)), ("intento_transmision", I), ("detalle_error", S),
         ("fecha_registro", TS),
     ),
+    "byte_tap_detalle": _schema(("id_registro", L), ("origen", S), ("nombre_archivo", S), ("monto_sdr", _dec(14, 4))),
+    "byte_tap_respuesta": _schema(("id_respuesta", L), ("nombre_archivo", S), ("fecha_respuesta", TS), ("resultado", S)),
+    "pago_operador": _schema(
+        ("id_pago", L), ("id_operador", S), ("anio_mes", I), ("fecha_pago", D), ("monto_sdr", _dec(14, 4))
+    ),
 }
 
 # The three usage feeds: feed label, table, record id, event time, and the

@@ -63,10 +63,11 @@ def test_earlier_design_is_replaced_on_each_run(spark, data_dir, tmp_path):
     sources, where = Sources(spark, str(data_dir / "odd")), str(tmp_path / "wh")
     contents = []
     for _ in range(2):
-        legacy.load_tables(sources, where)
+        report = legacy.load_tables(sources, where).collect()
         contents.append({name: sorted(map(str, read_table(spark, where, name).collect())) for name in manifest(where)})
     assert contents[0] == contents[1]
-    assert all(contents[0][name] for name in ["dim_operador", "dim_tarifa", "dim_servicio", "dim_estado_envio", "fact_roaming", "fact_envio_tap"])
+    assert [(r.table_name, r.rows_loaded) for r in report] == [(r.table_name, len(contents[0][r.table_name])) for r in report]
+    assert len(report) == 6 and all(r.rows_loaded for r in report)
 
 
 def test_ingest_writes_what_it_sets_aside(spark, data_dir, tmp_path, monkeypatch):
