@@ -138,7 +138,7 @@ FACT_DATE_KEYS = {"fact_roaming": "sk_fecha", "fact_envio_tap": "sk_fecha_creaci
 
 
 def _fact_partitions(name: str, partition_facts: bool) -> list[str] | None:
-    return [FACT_DATE_KEYS[name]] if partition_facts else None
+    return [FACT_DATE_KEYS[name]] if partition_facts and name in FACT_DATE_KEYS else None
 
 
 def initial_load(

@@ -56,7 +56,10 @@ def write_part(df: DataFrame, warehouse: str, table: str, partition_by: list[str
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{warehouse.rstrip('/')}/{part}")
+    path = f"{warehouse.rstrip('/')}/{part}"
+    writer.parquet(path)
+    if files.names(path) == ["_SUCCESS"]:  # no rows, so no partition whose files name the columns
+        df.limit(0).write.mode("overwrite").parquet(path)
     return part
 
 
