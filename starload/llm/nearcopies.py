@@ -5,16 +5,21 @@ trees, texts go down by the smallest hashes of their sets under the tree's own
 hash functions: two sets take the same branch with a probability equal to
 their similarity. A node is split further only while it holds many texts; in
 small nodes all texts are compared, first by sketches of their sets, and what
-looks similar is confirmed on the full sets. Texts with equal sets are one
-text to the trees, so copies cost nothing, however many there are.
+looks similar is confirmed on the full sets. Nodes that stay large hold families
+of similar texts; what the first links leave apart in a family is compared by
+full sets, block by block. Texts with equal sets are one text to the trees, so
+copies cost nothing, however many there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +27,17 @@ from starload.llm.components import components
 from starload.llm.words import Texts, Words, mix, pieces
 from starload.llm.work import written
 
-TREES = 12
 # Branching steps at which nodes are measured. Unlike texts hardly ever share two steps.
-DEPTHS = (2, 4, 7, 10)
+DEPTHS = (2, 4, 6)
+# Share of the pairs with a similarity of 0.8 that meet in some node, even if all nodes reach the last depth.
+MEETING = 0.9975
+TREES = math.ceil(math.log(1 - MEETING) / math.log(1 - 0.8 ** DEPTHS[-1]))
 # Texts that are compared with each other in one node at most.
 NODE_SIZE = 100
+# Texts in a block of a family.
+BLOCK_SIZE = 200
+# Shingles that are counted at once when two blocks are compared.
+_COLUMNS = 4096
 HASHES = TREES * DEPTHS[-1]
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)) | np.uint64(1)
 
@@ -91,26 +102,29 @@ def _sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(run, schema)
 
 
-def _nodes(sketches: DataFrame) -> DataFrame:
-    """Nodes of at most about NODE_SIZE texts in which at least two meet: (node, id).
+def _nodes(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes in which at least two texts meet: those of at most NODE_SIZE texts, and those still larger at the last depth.
 
-    A node that is still large at the last depth holds texts that are nearly
-    alike. It is parted at random, anew in every tree: what belongs together
-    meets often enough to stay connected.
+    Both have node and id; the larger ones also have the node's ``count`` and its smallest id, ``head``.
     """
     rows = sketches.select("id", F.explode("paths").alias("path"))
     found = None
     for depth in range(len(DEPTHS)):
         rows = rows.select("id", "path", F.col("path")[depth].alias("node"))
-        held = written(rows.groupBy("node").count().where("count > 1"), "node-sizes")
-        rows = written(rows.join(held, "node"), "nodes")
+        held = rows.groupBy("node").agg(F.count("*").alias("count"), F.min("id").alias("head")).where("count > 1")
+        rows = written(rows.join(written(held, "node-sizes"), "node"), "nodes")
         small = rows.where(F.col("count") <= NODE_SIZE).select("node", "id")
         found = small if found is None else found.union(small)
         rows = rows.where(F.col("count") > NODE_SIZE)
         if rows.isEmpty():
-            return found
+            return found, None
+    return found, rows.select("node", "id", "count", "head")
+
+
+def _parts(large: DataFrame) -> DataFrame:
+    """Large nodes parted at random, anew in every tree, for the first links: (node, id)."""
     part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("count") / NODE_SIZE))
-    return found.union(rows.select(F.xxhash64("node", part).alias("node"), "id"))
+    return large.select(F.xxhash64("node", part).alias("node"), "id")
 
 
 def _alike(nodes: DataFrame, least: float, every_pair: bool) -> DataFrame:
@@ -153,8 +167,8 @@ def _best(a: list[int], b: list[int], n: int) -> tuple[list[int], list[int]]:
     return [i for i, _ in kept], [j for _, j in kept]
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _sets(wanted: DataFrame, docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """The full sets of the texts whose keys ``wanted`` has in its column id: (id, set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text):
@@ -162,21 +176,85 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int
             sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(key), sets], ["id", "set"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    chosen = docs.select(F.col(key).cast("long").alias(key), text).join(wanted, key, "left_semi")
-    sets = written(chosen.mapInArrow(run, "id long, set array<long>"), "shingle-sets")
+    chosen = docs.select(F.col(key).cast("long").alias(key), text).join(wanted.select(F.col("id").alias(key)), key, "left_semi")
+    return written(chosen.mapInArrow(run, "id long, set array<long>"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, key, text, size)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _common(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How many members each two of the sets have in common; the hashes of set i lie from offsets[i] to offsets[i + 1]."""
+    of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    _, column, held = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = held > 1
+    of, column = of[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    of, column = of[order], column[order]
+    common = np.zeros((len(offsets) - 1,) * 2, np.int64)
+    for first in range(0, int(shared.sum()), _COLUMNS):
+        own = slice(*np.searchsorted(column, (first, first + _COLUMNS)))
+        has = np.zeros((len(common), _COLUMNS), np.float32)
+        has[of[own], column[own] - first] = 1
+        common += (has @ has.T).astype(np.int64)
+    return common
+
+
+def _blocks(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks that together hold every two texts of a family in different parts: (family, x, y, id, part).
+
+    A family is what large nodes join. Its largest part needs no comparison
+    within itself, so only the blocks of the other texts, which come first,
+    meet all blocks.
+    """
+    families = components(large.select(F.col("head").alias("a"), F.col("id").alias("b"))).withColumnRenamed("component", "family")
+    texts = families.join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("part"))
+    texts = written(texts, "families")
+    sizes = texts.groupBy("family", "part").count().groupBy("family")
+    sizes = sizes.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("n")).where("n > main.count")
+    blocks = lambda n: F.ceil(n / BLOCK_SIZE)
+    sizes = sizes.select("family", F.col("main.part").alias("main"), blocks(F.col("main.count")).alias("mains"), blocks(F.col("n") - F.col("main.count")).alias("others"))
+    texts = texts.join(written(sizes, "family-sizes"), "family")
+    is_main, number = F.col("part") == F.col("main"), F.xxhash64("id")
+    texts = texts.withColumn("own", F.when(is_main, F.col("others") + F.pmod(number, "mains")).otherwise(F.pmod(number, "others")))
+    met = F.sequence(F.lit(0), F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    texts = texts.select("family", "id", "part", "own", F.explode(met).alias("other"))
+    return texts.select("family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "part")
+
+
+def _family_links(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join what similar texts in different parts join, for each pair of blocks."""
+
+    def run(members: pa.Table) -> pa.Table:
+        ids, parts = (members.column(c).to_numpy() for c in ("id", "part"))
+        own = members.column("set").combine_chunks()
+        sizes = pc.list_value_length(own).to_numpy(zero_copy_only=False).astype(np.int64)
+        common = _common(np.concatenate(([0], np.cumsum(sizes))), own.flatten().to_numpy())
+        linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (parts[:, None] != parts)
+        np.fill_diagonal(linked, True)
+        lowest, before = np.arange(len(ids)), None
+        while before is None or (lowest != before).any():
+            before, lowest = lowest, np.where(linked, lowest, len(ids)).min(1)
+        joined = lowest != np.arange(len(ids))
+        return pa.table({"a": ids[lowest[joined]], "b": ids[joined]})
+
+    return blocks.join(sets, "id").groupBy("family", "x", "y").applyInArrow(run, "a long, b long")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of texts linked by similarity: (key, n_shingles, component_id, kept).
 
     Two texts are linked if their sets of shingles of ``size`` words have at
     least ``percent`` hundredths of their union in common. ``component_id`` is the smallest
     key that a text reaches over links; the text with that key is ``kept``. Texts
-    without words, empty or null, are linked with nothing. Keys are integers;
+    without words, empty or null, are linked with nothing. A pair with a
+    similarity of 0.8 is compared with a probability of at least MEETING, more
+    similar ones with a higher and less similar ones with a lower one. Keys are integers;
     rows that repeat a key are copies of one document if their texts are
     equal. Other columns are ignored.
     """
@@ -184,20 +262,26 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     with_words = sketches.where("n_shingles > 0")
     first = written(with_words.groupBy("digest", "n_shingles").agg(F.min("id").alias("first")), "distinct-sets")
     alone = with_words.join(first.select(F.col("first").alias("id")), "id", "left_semi")
-    nodes = written(_nodes(alone), "small-nodes")
+    small, large = _nodes(alone)
+    small = written(small, "small-nodes")
     marks = alone.select("id", "sketch")
     least = percent / 100 - 0.12  # over three standard errors of the sketch
 
+    nodes = small if large is None else small.union(_parts(large))
     members = nodes.join(marks, "id").withColumn("part", F.col("id"))
     tried = written(_alike(members, least, every_pair=False), "pairs")
     links = written(_confirmed(tried, docs, key, text, size, percent), "links")
     groups = components(links)
     # What may still link two groups: all other pairs across them.
-    members = nodes.join(marks, "id").join(groups, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    members = small.join(marks, "id").join(groups, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
     rest = written(_alike(members, least, every_pair=True).join(tried, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        more = written(_confirmed(rest, docs, key, text, size, percent), "links")
-        groups = components(links.union(more))
+    more = [] if rest.isEmpty() else [written(_confirmed(rest, docs, key, text, size, percent), "links")]
+    if large is not None:
+        blocks = written(_blocks(large, groups), "family-blocks")
+        sets = _sets(blocks.select("id").distinct(), docs, key, text, size)
+        more.append(written(_family_links(blocks, sets, percent), "family-links"))
+    if more:
+        groups = components(reduce(DataFrame.union, more, links))
 
     found = written(
         first.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
