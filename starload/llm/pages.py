@@ -42,8 +42,12 @@ ASIDE_NAMES = frozenset(
     "footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related reply replies share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Presentation of what only part of a name puts beside the text, as in post-header or comments-open.
+DOUBTFUL = 0.25
 # Share of a node's importance that its presentation has, the content having the rest, and the least importance kept.
-PRESENTATION, LEAST = 0.6, 0.5
+# Content can so decide against an article's box and for a doubtful one. It cannot decide for a menu or an
+# advertisement, as their texts may differ between pages as much as articles do.
+PRESENTATION, LEAST = 0.45, 0.5
 # Fewest texts of a node in a site for its own entropy; below, that of all sites together counts.
 ENOUGH = 20
 
@@ -54,10 +58,26 @@ _WORD = re.compile(r"[a-z]+")
 
 
 def presentation(tag: str, names: str, above: float) -> float:
-    """What a node is for: 1 the main text, 0 something beside it, else as the node above."""
-    if above == 0 or tag in ASIDE_TAGS or (tag == "header" and above < 1) or not ASIDE_NAMES.isdisjoint(_WORD.findall(names)):
+    """What a node is for: 1 the main text, 0 or less something beside it, else as the node above.
+
+    Below 0 are elements that never hold main text. A name gives 0 at the
+    least, and an article below it is main text again unless it has such a name too.
+    """
+    if above < 0 or tag in ASIDE_TAGS or (tag == "header" and above < 1):
+        return -1.0
+    if tag in ("html", "body"):  # their names describe the layout of the page
+        return above
+    beside = not ASIDE_NAMES.isdisjoint(names.split())
+    if (tag in MAIN or names == "main") and not (beside and above != 0.5):
+        return 1.0
+    if beside or above == 0:
         return 0.0
-    return 1.0 if tag in MAIN or names == "main" else above
+    return above if ASIDE_NAMES.isdisjoint(_WORD.findall(names)) else min(above, DOUBTFUL)
+
+
+def importance(use: float, entropy: float | Column) -> float | Column:
+    """The importance of a node that is not beside the text."""
+    return PRESENTATION * use + (1 - PRESENTATION) * entropy
 
 
 def blocks(page: str) -> Iterator[tuple[str, float, str]]:
@@ -161,18 +181,18 @@ def main_text(pages: DataFrame, page: str = "html", url: str = "url", out: str =
     pages = pages.drop(out)
     sited = pages.withColumn("__site", site(F.col(url)))
     tree = style_tree(sited.select("__site", page))
-    # Only nodes that are neither main text nor beside it hang on their content alone; these are few for any site.
-    dull = tree.where(0.5 * PRESENTATION + (1 - PRESENTATION) * F.col("entropy") < LEAST)
-    dull = written(dull.groupBy(F.col("site").alias("__of")).agg(F.collect_list("node").alias("__dull")), "dull-nodes")
+    # Other nodes are important enough whatever they are for, unless they are beside the text.
+    dull = tree.where(importance(DOUBTFUL, F.col("entropy")) < LEAST)
+    dull = written(dull.groupBy(F.col("site").alias("__of")).agg(F.collect_list(F.struct("node", "entropy")).alias("__dull")), "dull-nodes")
     rest = [f for f in pages.schema if f.name != page]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for source, nodes in zip(batch.column(page).to_pylist(), batch.column("__dull").to_pylist()):
-                dull = set(nodes or ())
-                importance = lambda node, use: PRESENTATION * use + (1 - PRESENTATION) * (0 if node in dull else 1)
-                texts.append("\n".join(t for node, use, t in blocks(source or "") if importance(node, use) >= LEAST))
+                dull = {n["node"]: n["entropy"] for n in nodes or ()}
+                kept = (t for node, use, t in blocks(source or "") if use > 0 and importance(use, dull.get(node, 1.0)) >= LEAST)
+                texts.append("\n".join(kept))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), pa.array(texts, pa.string())], [*(f.name for f in rest), out])
 
     joined = sited.join(dull, F.col("__site") == F.col("__of"), "left").drop("__site", "__of")

@@ -82,3 +82,14 @@ def test_main_text(spark):
     assert found[1] == "T&t\nOne two three\nFour <5"
     assert (found[2], found[3], found[4]) == ("", "Plain text", "")
     assert all(found[i] == f"Text number {i}" for i in range(10, 60))
+
+
+def test_names_and_repeated_content_are_weighed(spark):
+    # Made-up pages: layout names around the article, a title in a header box, and a box that all articles repeat.
+    page = (
+        '<body class="has-sidebar"><div class="comments-open"><div class="sidebar">Side {0}<article><div class="post-header"><h1>Title {0}</h1></div>'
+        '<p>Text {0}</p><div class="box">Join us</div></article></div></div><div class="site-footer">All rights</div><div class="ad">Buy {0}</div></body>'
+    )
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(30)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nText {i}" for i in range(30)}
