@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, language_model, mixing, nearcopies, nearest, pages, passages, perplexity, rules, sharding
+from starload.llm import (
+    bpe,
+    language_model,
+    merges,
+    mixing,
+    nearcopies,
+    nearest,
+    pages,
+    passages,
+    perplexity,
+    phrases,
+    rules,
+    search,
+    sharding,
+)
 from starload.llm.words import WORD
 from starload.llm.work import table, written
 
@@ -108,3 +122,28 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = language_model.score(table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def lexical_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    return search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokenizer_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's tokens by a tokenizer file, and digest of the text decoded from them."""
+    tokenizer = merges.read_tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = merges.encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer).select("doc_id", "ids")
+    # Each id as the hexadecimal digits of its four bytes, the lowest first.
+    byte = lambda x, i: F.shiftleft(F.shiftright(x, 8 * i).bitwiseAND(255), 24 - 8 * i)
+    digits = F.transform("ids", lambda x: F.lpad(F.hex(sum((byte(x.cast("long"), i) for i in (1, 2, 3)), byte(x.cast("long"), 0))), 8, "0"))
+    return merges.decode(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.unhex(F.array_join(digits, "")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

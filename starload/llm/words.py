@@ -104,8 +104,9 @@ class Words:
     hash: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts) -> Words:
-        inside = ~SPACE[texts.data]
+    def of(cls, texts: Texts, outside: np.ndarray = SPACE) -> Words:
+        """``outside`` tells for each byte value whether it parts words."""
+        inside = ~outside[texts.data]
         edge = texts.edges()
         before = np.concatenate(([False], inside))[:-1] & ~edge[:-1]
         after = np.concatenate((inside, [False]))[1:] & ~edge[1:]
