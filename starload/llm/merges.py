@@ -18,18 +18,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starload.llm.words import pieces
+from starload.llm.words import joined, pieces
 
 # How a byte-level tokenizer parts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces whose tokens a worker remembers before it forgets those not met since as many, and the longest that is remembered.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 REMEMBERED_LENGTH = 64
 
 _EMPTY = 1 << 62
@@ -75,10 +74,6 @@ class Tokenizer(dict):
         longest_first = sorted(map(regex.escape, added), key=len, reverse=True)
         self.part_added = regex.compile("(" + "|".join(longest_first) + ")").split if added else lambda text: [text]
         self.split = regex.compile(PATTERN).findall
-        to_byte = {letter: b for b, letter in enumerate(letters)}
-        contents = {i: bytes(to_byte[c] for c in token) for token, i in ids.items()}
-        contents |= {i: text.encode() for text, i in added.items()}
-        self.contents = pa.array([contents.get(i) for i in range(max(contents) + 1)], pa.large_binary())
 
     def __missing__(self, piece: str) -> bytes:
         tokens = self.older.get(piece)
@@ -149,12 +144,21 @@ def _tokenizer(content: str) -> Tokenizer:
     return Tokenizer(content)
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "ids") -> DataFrame:
+@lru_cache(1)
+def _contents(content: str) -> pa.Array:
+    """The bytes of each token at the place of its id."""
+    settings, to_byte = json.loads(content), {letter: b for b, letter in enumerate(byte_letters())}
+    tokens = {i: bytes(to_byte[c] for c in token) for token, i in settings["model"]["vocab"].items()}
+    tokens |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
+
+
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "ids", keep_text: bool = True) -> DataFrame:
     """Add the token ids of every whole text; a null or empty text has none.
 
     ``tokenizer`` is the content of a tokenizer file. An added token, such as
     an end of text, is found in texts; none is put around them. A column named
-    ``out`` is replaced; all other columns and rows stay as they are.
+    ``out`` is replaced. Without ``keep_text`` the texts are left out of the result.
     """
     docs = docs.drop(out)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -166,9 +170,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "ids"
             offsets = np.cumsum([0, *map(len, each)]) // 4
             ids = np.frombuffer(b"".join(each), "<u4").astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, out])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), ids], [*kept, out])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(out, T.ArrayType(T.IntegerType()))]))
+    kept = [c for c in docs.columns if keep_text or c != text]
+    return docs.mapInArrow(run, T.StructType([*docs.select(kept).schema, T.StructField(out, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -181,16 +186,10 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", out: str = "dec
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = _tokenizer(shared.value).contents
-        for batch in batches:
-            column = batch.column(ids)
-            ends = np.cumsum(np.concatenate(([0], pc.fill_null(pc.list_value_length(column), 0).to_numpy())))
-            joined = contents.take(column.flatten())
-            lengths = pc.binary_length(joined).to_numpy()
-            offsets = np.concatenate(([0], np.cumsum(lengths)))[ends]
-            data = b"".join(joined.to_pylist()) if joined.null_count else joined.buffers()[2].to_pybytes()[: offsets[-1]]
-            texts = [data[a:b].decode(errors="replace") for a, b in zip(offsets[:-1], offsets[1:])]
-            texts = pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+        contents = _contents(shared.value)
+        for batch in pieces(batches, ids):
+            found = joined(contents, batch.column(ids))
+            texts = pa.array([None if x is None else x.decode(errors="replace") for x in found.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, out])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField(out, T.StringType())]))

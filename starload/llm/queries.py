@@ -64,7 +64,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of each document's BPE tokens, and digest of the text decoded from them."""
     ranks = bpe.read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
+    encoded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks, keep_text=False)
     return bpe.decode(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -137,7 +137,7 @@ def lexical_matches(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of each document's tokens by a tokenizer file, and digest of the text decoded from them."""
     tokenizer = merges.read_tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = merges.encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer).select("doc_id", "ids")
+    encoded = merges.encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer, keep_text=False)
     # Each id as the hexadecimal digits of its four bytes, the lowest first.
     byte = lambda x, i: F.shiftleft(F.shiftright(x, 8 * i).bitwiseAND(255), 24 - 8 * i)
     digits = F.transform("ids", lambda x: F.lpad(F.hex(sum((byte(x.cast("long"), i) for i in (1, 2, 3)), byte(x.cast("long"), 0))), 8, "0"))

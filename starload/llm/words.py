@@ -119,12 +119,24 @@ class Words:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in slices of about ``size`` bytes of text, or one row if it is longer."""
+    """The rows of the batches in slices of about ``size`` bytes of text, or members of lists, or one row if it is longer."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         cuts = np.flatnonzero(np.diff(ends // size, prepend=0)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def joined(contents: pa.Array, ids: pa.Array) -> pa.Array:
+    """For each list of ids the bytes of all their ``contents`` in a row; a null list gives null."""
+    taken = contents.take(ids.flatten())
+    if taken.null_count:
+        raise ValueError("an id has no token")
+    ends = np.cumsum(np.concatenate(([0], pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))))
+    offsets = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1][ends] if len(taken) else ends * 0
+    rows = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), taken.buffers()[2] or pa.py_buffer(b"")])
+    return pc.if_else(ids.is_valid(), rows, None).cast(pa.binary())
