@@ -50,7 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text."""
     ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.encode(docs, ranks).select("doc_id", "source", "lang", "ids")
+    return bpe.encode(docs.select("doc_id", "source", "lang", "text"), ranks, keep_text=False)
 
 
 STAGES = [
