@@ -141,15 +141,15 @@ def merge_touching(segments: DataFrame, value: str, keys: Sequence[str] = ()) ->
     ).drop("__island")
 
 
-def asof_segments(rows: DataFrame, start: str, sk: str) -> DataFrame:
+def asof_segments(rows: DataFrame, start: str, sk: str, keys: Sequence[str] = ()) -> DataFrame:
     """Backward as-of series as segments: each start holds until the next one.
 
-    Among rows with equal starts the highest ``sk`` wins; the last segment is open
-    (``seg_end`` null).
+    With ``keys`` each of their values has a series of its own. Among rows with
+    equal starts the highest ``sk`` wins; the last segment is open (``seg_end`` null).
     """
-    firsts = rows.where(F.col(start).isNotNull()).groupBy(start).agg(F.max(sk).alias(sk))
-    w = Window.orderBy(start)
-    return firsts.select(F.col(start).alias("seg_start"), F.lead(start).over(w).alias("seg_end"), sk)
+    firsts = rows.where(F.col(start).isNotNull()).groupBy(*keys, start).agg(F.max(sk).alias(sk))
+    w = Window.partitionBy(*keys).orderBy(start)
+    return firsts.select(*keys, F.col(start).alias("seg_start"), F.lead(start).over(w).alias("seg_end"), sk)
 
 
 def _as_date(d: _dt.date | str) -> str:

@@ -29,7 +29,7 @@ from starload.operators.history import scd2_refresh
 from starload.operators.keys import assign_keys, int_range_bucket, text_prefix_bucket
 from starload.operators.lookups import materialize
 from starload.operators.quality import split_by_constraints
-from starload.sources.readers import Sources
+from starload.sources.readers import Sources, source_row
 from starload.sources.snapshot import remembered
 from starload.sources.schemas import target_columns, target_schema
 
@@ -172,6 +172,7 @@ def cleaned_operators(operadores: DataFrame, pais: DataFrame, extract: _dt.date)
         strip_only(F.coalesce(F.col("prefijo_telefonico"), F.lit(OPERATOR_DEFAULTS["prefijo_telefonico"]))).alias(
             "prefijo_telefonico"
         ),
+        *source_row(ops),
     )
 
 
@@ -225,11 +226,10 @@ def operator_source_for_refresh(sources: Sources, extract: _dt.date) -> tuple[Da
     """
     rows = cleaned_operators(sources.table("operadores"), sources.table("pais"), extract)
     split = split_by_constraints(rows, "dim_operador")
-    distinct = split.passed.distinct()
-    variants = distinct.groupBy(F.col("nk_id_operador").alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    flagged = distinct.join(variants, F.col("nk_id_operador") == F.col("__k"), "inner")
-    good = flagged.where(F.col("__n") == 1).drop("__k", "__n")
-    conflicts = flagged.where(F.col("__n") > 1).drop("__k", "__n").withColumn("reason", F.lit("CONFLICT"))
+    distinct = split.passed.drop(*source_row(rows)).distinct()
+    disputed = distinct.groupBy("nk_id_operador").count().where(F.col("count") > 1).select("nk_id_operador")
+    good = distinct.join(disputed, "nk_id_operador", "left_anti")
+    conflicts = split.passed.join(disputed, "nk_id_operador", "left_semi").withColumn("reason", F.lit("CONFLICT"))
     return good, split.quarantined.unionByName(conflicts, allowMissingColumns=True)
 
 
@@ -294,7 +294,7 @@ def cleaned_tariffs(tarifas: DataFrame, extract: _dt.date, keep_validity: bool =
             F.col("fecha_inicio_vigencia"),
             F.coalesce(F.col("fecha_fin_vigencia"), _lit_date(OPEN)).alias("fecha_fin_vigencia"),
         ]
-    return rows.select(*cols)
+    return rows.select(*cols, *source_row(rows))
 
 
 def tariff_dimension_load(sources: Sources, extract: _dt.date | str | None = None) -> LoadResult:
@@ -318,15 +318,20 @@ def _tariff_dimension_load(sources: Sources, extract: _dt.date | str | None = No
     return LoadResult(materialize(_with_unknown(keyed, "dim_tarifa", UNKNOWN_TARIFF)), split.quarantined, rows)
 
 
-def tariff_dimension_refresh_from(
-    dim: DataFrame, sources: Sources, extract: _dt.date, run_day: _dt.date
-) -> RefreshResult:
-    """Type-2 refresh of a tariff dimension; tracks traffic type and the 4-place cost."""
+def tariff_source_for_refresh(sources: Sources, extract: _dt.date, run_day: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Cleaned tariffs of one extract, valid from ``run_day`` on, and the rows that break column limits."""
     rows = cleaned_tariffs(sources.table("tarifas"), extract, keep_validity=False).withColumns(
         {"fecha_inicio_vigencia": _lit_date(run_day), "fecha_fin_vigencia": _lit_date(OPEN)}
     )
     split = split_by_constraints(rows, "dim_tarifa")
-    source = split.passed.dropDuplicates(["nk_id_tarifa"])
+    return split.passed.dropDuplicates(["nk_id_tarifa"]), split.quarantined
+
+
+def tariff_dimension_refresh_from(
+    dim: DataFrame, sources: Sources, extract: _dt.date, run_day: _dt.date
+) -> RefreshResult:
+    """Type-2 refresh of a tariff dimension; tracks traffic type and the 4-place cost."""
+    source, quarantine = tariff_source_for_refresh(sources, extract, run_day)
     res = scd2_refresh(
         dim,
         source,
@@ -343,7 +348,7 @@ def tariff_dimension_refresh_from(
         order_bucket=int_range_bucket,
         next_key=_next_key(dim, "sk_tarifa"),
     )
-    return _typed_refresh(res, split.quarantined, "dim_tarifa")
+    return _typed_refresh(res, quarantine, "dim_tarifa")
 
 
 def tariff_dimension_refresh(
@@ -403,17 +408,11 @@ def latest_rate_per_pair(rates: DataFrame) -> DataFrame:
         rates,
         ["moneda_origen", "moneda_destino"],
         [F.col("fecha_desde").isNull(), F.col("fecha_desde"), F.col("id_tasa")],
-    ).select("id_tasa", "moneda_origen", "moneda_destino", "factor_cambio", "fecha_desde", "fecha_hasta")
+    ).select("id_tasa", "moneda_origen", "moneda_destino", "factor_cambio", "fecha_desde", "fecha_hasta", *source_row(rates))
 
 
-def rate_dimension_refresh_from(
-    dim: DataFrame, sources: Sources, started_before: _dt.date, run_day: _dt.date
-) -> RefreshResult:
-    """Type-2 refresh of the rate dimension with the newest rate of each pair.
-
-    Source rates are those starting before ``started_before``; they match open
-    rows on the rate id and track the factor.
-    """
+def rate_source_for_refresh(sources: Sources, started_before: _dt.date, run_day: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """The newest rate of each pair among those that start before ``started_before``, and those that break column limits."""
     rates = sources.table("tasa_de_cambio").where(F.col("fecha_desde") < _lit_ts(started_before))
     newest = latest_rate_per_pair(rates)
     rows = newest.select(
@@ -423,11 +422,23 @@ def rate_dimension_refresh_from(
         "factor_cambio",
         _lit_ts(run_day).alias("fecha_desde"),
         _lit_ts(OPEN_TS).alias("fecha_hasta"),
+        *source_row(newest),
     )
     split = split_by_constraints(rows, "dim_tasa_cambio")
+    return split.passed, split.quarantined
+
+
+def rate_dimension_refresh_from(
+    dim: DataFrame, sources: Sources, started_before: _dt.date, run_day: _dt.date
+) -> RefreshResult:
+    """Type-2 refresh of the rate dimension with the newest rate of each pair.
+
+    Source rates match open rows on the rate id and track the factor.
+    """
+    source, quarantine = rate_source_for_refresh(sources, started_before, run_day)
     res = scd2_refresh(
         dim,
-        split.passed,
+        source,
         nk="nk_id_tasa",
         sk="sk_tasa",
         start="fecha_desde",
@@ -440,7 +451,7 @@ def rate_dimension_refresh_from(
         order_bucket=int_range_bucket,
         next_key=_next_key(dim, "sk_tasa"),
     )
-    return _typed_refresh(res, split.quarantined, "dim_tasa_cambio")
+    return _typed_refresh(res, quarantine, "dim_tasa_cambio")
 
 
 def rate_dimension_refresh(

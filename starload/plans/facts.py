@@ -33,7 +33,7 @@ from starload.operators.lookups import (
     version_lookup,
 )
 from starload.operators.quality import first_violation
-from starload.sources.readers import Sources
+from starload.sources.readers import Sources, source_row
 from starload.sources.schemas import USAGE_FEEDS, target_columns
 
 
@@ -89,6 +89,7 @@ def usage_feeds(sources: Sources, registered_before: _dt.date | str | None = Non
                 "monto_sdr",
                 "monto_local_usd",
                 "fecha_registro",
+                *source_row(df),
             )
         )
     out = parts[0]
@@ -105,7 +106,7 @@ def usage_feed_ingest(sources: Sources) -> FactResult:
     """Conformed staging set of the three feeds, and the rows that cannot load.
 
     A row fails (first reason wins) with ``BAD_TIME`` for a null event time or
-    one outside 2020-2030, ``BAD_OPERATOR`` for an operator id that is null or
+    one outside 2020-2030, ``NO_OPERATOR`` for an operator id that is null or
     empty after cleaning, ``OUT_OF_RANGE`` for amounts, volume or minutes that
     do not fit the warehouse decimals.
     """
@@ -119,7 +120,7 @@ def usage_feed_ingest(sources: Sources) -> FactResult:
     )
     reason = (
         F.when(t.isNull() | (t < _ts(_INGEST_LO)) | (t >= _ts(_INGEST_HI)), F.lit("BAD_TIME"))
-        .when(F.col("id_operador").isNull() | (F.col("id_operador") == ""), F.lit("BAD_OPERATOR"))
+        .when(F.col("id_operador").isNull() | (F.col("id_operador") == ""), F.lit("NO_OPERATOR"))
         .when(~amounts_ok, F.lit("OUT_OF_RANGE"))
     )
     staged = feeds.withColumn("reason", reason)
@@ -255,23 +256,22 @@ def load_progress(fact: DataFrame | None, date_key_col: str) -> tuple[int, int]:
     return (EMPTY_MARK if mark is None else int(mark)), int(top or 0)
 
 
-def usage_fact_increment(
-    sources: Sources, fact: DataFrame | None, dims: Dims, registered_before, progress: tuple[int, int] | None = None
-) -> tuple[FactResult, int]:
-    """New usage facts for days after the fact's high-water mark.
+# Violations that set a usage row aside; missing values have defaults.
+_USAGE_CHECKED = ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"]
 
-    Rows whose event day is at or before the mark are never loaded, however
-    late they arrive; rows with a null time are never loaded. Keys use the raw
-    operator id and the dimension version valid on the event day; the rate is
-    the SDR-to-USD row whose closed interval holds the event time. Ids continue
-    above the fact's largest id. Returns the facts and the mark used.
-    ``progress`` is the fact's (mark, largest id) when already known.
+# What tells where a usage fact comes from: its feed, record id and carrier code as delivered.
+USAGE_ORIGIN = ["feed", "id_registro", "id_operador"]
+
+
+def new_usage_facts(feeds: DataFrame, dims: Dims, first_id: int, with_origin: bool = False) -> FactResult:
+    """Facts of these feed rows with ids from ``first_id`` on, and the rows that cannot load.
+
+    Keys use the raw operator id and the dimension version valid on the event
+    day; the rate is the SDR-to-USD row whose closed interval holds the event
+    time. ``with_origin`` adds the columns of USAGE_ORIGIN.
     """
-    mark, top = progress or load_progress(fact, "sk_fecha")
-    first_id = top + 1
-    feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= ntz_lit(_day_after_mark(mark)))
     staged = _usage_measures(feeds)
-    staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"]))
+    staged = staged.withColumn("reason", first_violation("fact_roaming", _USAGE_CHECKED, skip=["NOT_NULL"]))
     passed = number_facts(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _USAGE_ORDER, "sk_fecha")
     day = F.to_date("fecha_hora")
     keyed = version_lookup(passed, F.col("id_operador"), day, dims.operador, "nk_id_operador", "sk_operador",
@@ -282,8 +282,30 @@ def usage_fact_increment(
         keyed, F.col("fecha_hora"), sdr_usd_interval_segments(dims.tasa), ["sk_tasa"], segments_bound=_rate_bound(dims.tasa)
     )
     keyed = keyed.withColumn("sk_tasa", F.coalesce(F.col("sk_tasa"), F.lit(-1)).cast("int"))
-    fact_out = keyed.select(*[_cast_fact(c, "fact_roaming") for c in target_columns("fact_roaming")])
-    return FactResult(fact_out, staged.where(F.col("reason").isNotNull())), mark
+    columns = [_cast_fact(c, "fact_roaming") for c in target_columns("fact_roaming")]
+    facts = keyed.select(*columns, *(USAGE_ORIGIN if with_origin else []))
+    return FactResult(facts, staged.where(F.col("reason").isNotNull()))
+
+
+def usage_fact_increment(
+    sources: Sources,
+    fact: DataFrame | None,
+    dims: Dims,
+    registered_before,
+    progress: tuple[int, int] | None = None,
+    with_origin: bool = False,
+) -> tuple[FactResult, int]:
+    """New usage facts for days after the fact's high-water mark.
+
+    Rows whose event day is at or before the mark are never loaded, however
+    late they arrive; rows with a null time are never loaded. Keys and rate are
+    those of :func:`new_usage_facts`. Ids continue above the fact's largest id.
+    Returns the facts and the mark used. ``progress`` is the fact's (mark,
+    largest id) when already known.
+    """
+    mark, top = progress or load_progress(fact, "sk_fecha")
+    feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= ntz_lit(_day_after_mark(mark)))
+    return new_usage_facts(feeds, dims, top + 1, with_origin), mark
 
 
 # ----------------------------------------------------------------- shipments

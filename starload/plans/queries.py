@@ -18,7 +18,7 @@ from starload.plans import dimensions as dims_
 from starload.plans import legacy
 from starload.plans import history_reports as hist
 from starload.plans import replay as rep
-from starload.plans import reports, settlement
+from starload.plans import quarantine, rating, repairs, reports, settlement
 from starload.plans import shipments as ship
 from starload.plans import source_reports as src
 from starload.plans import warehouse as wh
@@ -34,7 +34,8 @@ from starload.plans.facts import (
 from starload.plans.facts import usage_feed_ingest as _usage_feed_ingest
 from starload.plans.star import initial_star, read_star
 from starload.sources.readers import Sources
-from starload.sources.sinks import new_run_dir, read_table, replace_tables
+from starload.sources.schemas import target_columns
+from starload.sources.sinks import new_run_dir, publish, read_table, replace_tables
 from starload.sources.snapshot import remembered
 
 
@@ -325,8 +326,31 @@ def shipment_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 _USAGE_REPLAY_TABLES = ["byte_gprs_sv", "byte_portal_sv", "byte_camel_sv", "operadores", "pais", "tarifas", "tasa_de_cambio"]
 
 
+def _replayed_usage(spark: SparkSession, source_dir: str) -> rep.ReplayedUsage:
+    return _replayed(spark, source_dir, "usage_monthly_replay", _USAGE_REPLAY_TABLES, rep.replayed_usage)
+
+
 def usage_monthly_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _replayed(spark, source_dir, "usage_monthly_replay", _USAGE_REPLAY_TABLES, rep.usage_monthly_replay)
+    return _replayed_usage(spark, source_dir).facts.select(*target_columns("fact_roaming"))
+
+
+def _usage_warehouse(spark: SparkSession, source_dir: str, name: str) -> tuple[str, Dims]:
+    """A warehouse of its own over the replayed usage fact, whose files are not copied, and the last dimensions."""
+    replayed, where = _replayed_usage(spark, source_dir), new_run_dir(spark, name)
+    publish(where, {repairs.FACT: replayed.folders})
+    return where, replayed.dims
+
+
+def late_usage_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facts appended for records that came too late for the monthly cycle."""
+    where, dims = _usage_warehouse(spark, source_dir, "late_usage_backfill")
+    return repairs.append_late_usage(rep.late_usage(Sources(spark, source_dir)), where, dims)
+
+
+def unknown_operator_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The usage fact after facts of the unknown carrier were given their real one."""
+    where, dims = _usage_warehouse(spark, source_dir, "unknown_operator_repair")
+    return repairs.repair_unknown_operators(spark, where, dims.operador)
 
 
 def shipment_monthly_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,6 +377,12 @@ _ALL_TABLES = [
 ]
 
 
+def warehouse_monthly_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each monthly run changed in each table of the star."""
+    where = new_run_dir(spark, "warehouse_monthly_cycle")
+    return wh.monthly_cycle(Sources(spark, source_dir), where, rep.FIRST_RUN_DAY, rep.MONTHLY_RUN_DAYS)
+
+
 def _refreshed_warehouse(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
     """The March star refreshed with the April sources; built once per source snapshot."""
 
@@ -382,6 +412,12 @@ def warehouse_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.star_key_check(read_star(spark, where))
 
 
+def quarantine_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many source rows of each record were set aside, and why; the rows themselves are stored whole."""
+    day = _dt.date(2024, 4, 1)
+    return quarantine.register(Sources(spark, source_dir, whole_rows=True), new_run_dir(spark, "quarantine_register"), day)
+
+
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.quarantine_summary(Sources(spark, source_dir))
 
@@ -432,6 +468,12 @@ def v1_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- settlement
 
 
+def tariff_rating_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usage record's charge against its quantity at the unit cost of its tariff."""
+    rates = dims_.rate_dimension_load(Sources(spark, source_dir)).table
+    return rating.tariff_rating_check(Sources(spark, source_dir), tariff_history_replay(spark, source_dir), rates)
+
+
 def settlement_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlement.write_statements(Sources(spark, source_dir), new_run_dir(spark, "settlement"))
 

@@ -9,18 +9,22 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.config import EMPTY_MARK
 from starload.functions.dates import date_key, ntz_lit
+from starload.operators.dedup import pick_per_key
 from starload.plans import dimensions as D
 from starload.plans.facts import Dims, shipment_fact_increment, usage_fact_increment, usage_feeds
 from starload.plans.parallel import run_concurrently
 from starload.operators.quality import first_violation
+from starload.plans.repairs import usage_fact_folders, write_usage_facts
 from starload.sources.files import done
 from starload.sources.readers import Sources
+from starload.sources.schemas import target_columns
 
 MONTHLY_RUN_DAYS = [_dt.date(2024, m, 1) for m in range(2, 8)]
 FIRST_RUN_DAY = _dt.date(2024, 1, 1)
@@ -105,9 +109,24 @@ def _fact_batches(spark: SparkSession, state_dir: str, name: str, days: Sequence
     return out
 
 
+class ReplayedUsage(NamedTuple):
+    """The usage fact with the origin of each row, the folders it lies in, and the last dimensions."""
+
+    facts: DataFrame
+    folders: list[str]
+    dims: Dims
+
+
 def usage_monthly_replay(
     sources: Sources, state_dir: str, first_day: _dt.date = FIRST_RUN_DAY, run_days: Sequence[_dt.date] = MONTHLY_RUN_DAYS
 ) -> DataFrame:
+    """The usage fact that the monthly cycle builds; see :func:`replayed_usage`."""
+    return replayed_usage(sources, state_dir, first_day, run_days).facts.select(*target_columns("fact_roaming"))
+
+
+def replayed_usage(
+    sources: Sources, state_dir: str, first_day: _dt.date = FIRST_RUN_DAY, run_days: Sequence[_dt.date] = MONTHLY_RUN_DAYS
+) -> ReplayedUsage:
     """Replay the monthly cycle: dimension refresh, then an incremental usage load, per run day."""
     spark = sources.spark
     sd = state_dir.rstrip("/")
@@ -126,12 +145,10 @@ def usage_monthly_replay(
         if done(batch):
             continue
         fact = _fact_batches(spark, sd, "fact_roaming", run_days[:i])
-        res, _ = usage_fact_increment(sources, fact, Dims(op, ta, ra), r)
-        res.table.write.mode("overwrite").parquet(batch)
-    out = _fact_batches(spark, sd, "fact_roaming", run_days)
-    from starload.sources.schemas import target_schema
-
-    return out if out is not None else spark.createDataFrame([], target_schema("fact_roaming"))
+        res, _ = usage_fact_increment(sources, fact, Dims(op, ta, ra), r, with_origin=True)
+        write_usage_facts(res.table, batch)
+    folders = [folder for r in run_days for folder in usage_fact_folders(f"{sd}/fact_roaming/batch={r.isoformat()}")]
+    return ReplayedUsage(_fact_batches(spark, sd, "fact_roaming", run_days), folders, Dims(op, ta, ra))
 
 
 def shipment_monthly_replay(
@@ -208,6 +225,12 @@ def usage_with_marks(sources: Sources, run_days: Sequence[_dt.date] = MONTHLY_RU
     return checked.join(F.broadcast(marks), "__step", "left")
 
 
+def late_usage(sources: Sources, run_days: Sequence[_dt.date] = MONTHLY_RUN_DAYS) -> DataFrame:
+    """The first row of each record among those that come after their day was marked loaded, in the shape of the feeds."""
+    rows = usage_with_marks(sources, run_days).where(F.col("__day") <= F.col("__mark"))
+    return pick_per_key(rows.select(*usage_feeds(sources).columns), ["feed", "id_registro"], [F.col("fecha_registro")], highest=False)
+
+
 def missed_late_usage(sources: Sources, run_days: Sequence[_dt.date] = MONTHLY_RUN_DAYS) -> DataFrame:
     """Feed rows the monthly cycle never loads: null event time, or a day already marked loaded."""
     rows = usage_with_marks(sources, run_days)

@@ -9,7 +9,7 @@ together; a failure at any step leaves the published star as it was.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ from starload.plans.facts import (
 from starload.plans.parallel import run_concurrently
 from starload.plans.star import TABLES, Star, read_star
 from starload.sources.readers import Sources
-from starload.sources.sinks import manifest, publish, read_parts, write_part
+from starload.sources.schemas import target_schema
+from starload.sources.sinks import manifest, publish, read_parts, read_table, write_part
 
 PRIMARY_KEYS = {
     "dim_tiempo": "sk_fecha",
@@ -199,7 +200,9 @@ class RefreshParams(NamedTuple):
     registered_before: _dt.date
 
 
-def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_facts: bool = False) -> DataFrame:
+def refresh(
+    sources: Sources, warehouse: str, params: RefreshParams, partition_facts: bool = False, log: str | None = None
+) -> DataFrame:
     """Refresh the published star: dimensions first, then fact increments.
 
     Returns rows inserted, versions closed and rows quarantined per table.
@@ -207,7 +210,8 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
     the high-water mark, so a rerun finds nothing new, and after a stop it
     starts from what was published before. Each run adds the rows that it set
     aside to the quarantine, with its ``run_day``; a row that is still wrong
-    in a later run is there once for each. On failure :class:`LoadFailed`
+    in a later run is there once for each. With ``log`` the report is appended to
+    the table of that name, in the same publish. On failure :class:`LoadFailed`
     names the step and nothing is published.
     """
     spark = sources.spark
@@ -257,8 +261,60 @@ def refresh(sources: Sources, warehouse: str, params: RefreshParams, partition_f
 
     facts = [("fact_roaming", usage_fact_increment), ("fact_envio_tap", shipment_fact_increment)]
     stats += run_concurrently(*[lambda fact=fact: named_step(fact[0], lambda: append_increment(*fact)) for fact in facts])
+    report = _report(spark, stats, "table_name string, rows_inserted bigint, rows_closed bigint, rows_quarantined bigint")
+    if log:
+        part = write_part(report.select(F.lit(params.run_day).alias("run_day"), "*"), warehouse, log)
+        parts[log] = [*before.get(log, []), part]
+    publish(warehouse, parts)
+    return report
+
+
+# The table that tells what each run of the monthly cycle changed.
+RUNS = "monthly_runs"
+
+
+def _start_star(sources: Sources, warehouse: str, day: _dt.date) -> None:
+    """Publish the star before its first month: the calendar, the dimensions of the first extracts, and empty facts."""
+    spark = sources.spark
+    parts, written = {}, {}
+
+    def store(name: str, table: DataFrame, aside: DataFrame | None = None) -> None:
+        parts[name] = [write_part(table, warehouse, name)]
+        written[name] = _checked(read_parts(spark, warehouse, parts[name]), name, written)
+        if aside is not None and not aside.isEmpty():
+            parts[quarantine(name)] = [write_part(aside.withColumn("run_day", F.lit(day)), warehouse, quarantine(name))]
+
+    loads = {
+        "dim_operador": lambda: D.operator_dimension_load(sources, day, one_row_per_key=True),
+        "dim_tarifa": lambda: D.tariff_dimension_load(sources, day),
+        "dim_tasa_cambio": lambda: D.rate_dimension_load(sources, day),
+    }
+    named_step("dim_tiempo", lambda: store("dim_tiempo", D.calendar_dimension(spark)))
+    for name, load in loads.items():
+        named_step(name, lambda: store(name, *load()[:2]))
+    for name in FACT_REFERENCES:
+        parts[name] = [write_part(spark.createDataFrame([], target_schema(name)), warehouse, name)]
     publish(warehouse, parts)
-    return _report(spark, stats, "table_name string, rows_inserted bigint, rows_closed bigint, rows_quarantined bigint")
+
+
+def monthly_cycle(
+    sources: Sources, warehouse: str, first_day: _dt.date, run_days: Sequence[_dt.date], partition_facts: bool = False
+) -> DataFrame:
+    """Grow the star month by month; returns what each run changed in each table.
+
+    The first star has the dimensions as of ``first_day`` and no facts. Each run
+    refreshes it from what the sources held on its day, and is published as a
+    whole together with its report. A stopped cycle goes on after the last
+    published run; readers see the star of that run until the next is complete.
+    """
+    if not manifest(warehouse):
+        _start_star(sources, warehouse, first_day)
+    finished = read_table(sources.spark, warehouse, RUNS)
+    known = set() if finished is None else {r[0] for r in finished.select("run_day").distinct().collect()}
+    for day in run_days:
+        if day not in known:
+            refresh(sources, warehouse, RefreshParams(day, day, day, day), partition_facts, log=RUNS)
+    return read_table(sources.spark, warehouse, RUNS)
 
 
 def watermarks(star: Star) -> DataFrame:
@@ -298,6 +354,7 @@ __all__ = [
     "RefreshParams",
     "initial_load",
     "refresh",
+    "monthly_cycle",
     "watermarks",
     "star_key_check",
     "key_violations",

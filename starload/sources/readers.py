@@ -11,20 +11,38 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.sources.schemas import SOURCE_SCHEMAS
 
 
+# The column that holds a source row whole, as JSON.
+SOURCE_ROW = "source_row"
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def source_row(df: DataFrame) -> list[str]:
+    """The column with whole source rows, if ``df`` has it: jobs carry it along to the rows that they set aside."""
+    return [SOURCE_ROW] if SOURCE_ROW in df.columns else []
+
+
+def rebuilt(rows: DataFrame, table: str) -> DataFrame:
+    """Source rows of one table as they were, from the column that holds them whole."""
+    return rows.select(F.from_json(SOURCE_ROW, SOURCE_SCHEMAS[table], _JSON).alias("row")).select("row.*")
+
+
 class Sources:
     """Locates the source tables under one base path.
 
     ``Sources(spark, base)`` reads ``{base}/{table}.parquet`` (a file or a
     folder of part files) or, when that does not exist, ``{base}/{table}``.
+    With ``whole_rows`` every table also holds each of its rows whole, as JSON.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, whole_rows: bool = False):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.whole_rows = whole_rows
 
     def path(self, table: str) -> str:
         candidate = f"{self.base}/{table}.parquet"
@@ -37,7 +55,8 @@ class Sources:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(self.path(name))
+        return rows.withColumn(SOURCE_ROW, F.to_json(F.struct(*rows.columns), _JSON)) if self.whole_rows else rows
 
 
 def read_jdbc(

@@ -63,9 +63,14 @@ def write_part(df: DataFrame, warehouse: str, table: str, partition_by: list[str
     return part
 
 
+def part_path(warehouse: str, part: str) -> str:
+    """Where a part lies. A part named by a whole path stays there: so a warehouse takes over a table without a copy."""
+    return part if part.startswith("/") or ":" in part.split("/")[0] else f"{warehouse.rstrip('/')}/{part}"
+
+
 def read_parts(spark: SparkSession, warehouse: str, parts: Sequence[str]) -> DataFrame:
     """The rows of some written folders, published or not; a column that one lacks is null there."""
-    found = [spark.read.parquet(f"{warehouse.rstrip('/')}/{part}") for part in parts]
+    found = [spark.read.parquet(part_path(warehouse, part)) for part in parts]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
 
