@@ -21,5 +21,5 @@ UNKNOWN_KEY = -1
 # Largest dimension-like table broadcast to every task; above it joins shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
 
-# Salt buckets per day when numbering fact rows, so a hot day spreads over tasks.
-FACT_KEY_SALT = 64
+# Fact rows that one task numbers together, about.
+FACT_GROUP_ROWS = 500_000

@@ -2,7 +2,7 @@
 
 from starload.operators.dedup import pick_per_key
 from starload.operators.history import Scd2Result, classify_source, scd2_refresh, snapshot_diff
-from starload.operators.keys import assign_keys, fact_bucket, int_range_bucket, text_prefix_bucket
+from starload.operators.keys import assign_keys, int_range_bucket, text_prefix_bucket, with_day_parts
 from starload.operators.lookups import (
     asof_segments,
     closed_interval_segments,
@@ -32,9 +32,9 @@ __all__ = [
     "scd2_refresh",
     "snapshot_diff",
     "assign_keys",
-    "fact_bucket",
     "int_range_bucket",
     "text_prefix_bucket",
+    "with_day_parts",
     "asof_segments",
     "closed_interval_segments",
     "latest_key_per_nk",

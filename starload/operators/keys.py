@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.config import FACT_KEY_SALT
+from starload.config import FACT_GROUP_ROWS
 
 _BUCKET = "__key_bucket"
 _OFFSET = "__key_offset"
@@ -62,10 +62,12 @@ def int_range_bucket(c: Column, width: int = 1024) -> Column:
     return F.floor(c / F.lit(width))
 
 
-def fact_bucket(day_key: Column, *spread: Column, salt: int = FACT_KEY_SALT) -> Column:
-    """Bucket for fact rows whose numbering order is free.
+def with_day_parts(df: DataFrame, day: str, rows: int | None = None) -> DataFrame:
+    """Add ``__parts``: into how many parts a day must be cut for about ``rows`` rows in each.
 
-    Buckets follow the day key, and each day is split into ``salt`` parts by a
-    hash of ``spread`` so that a busy day is numbered by many tasks.
+    Days are few, so their counts travel to the rows; a busy day is numbered by
+    many tasks and a quiet one by a single task, whatever the volume.
     """
-    return day_key.cast("long") * salt + F.pmod(F.xxhash64(*spread), F.lit(salt))
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(rows or FACT_GROUP_ROWS)).alias("__parts")
+    days = df.groupBy(F.col(day).alias("__day")).agg(parts)
+    return df.join(F.broadcast(days), F.col(day).eqNullSafe(F.col("__day"))).drop("__day")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starload.config import EMPTY_MARK
 from starload.functions.dates import date_key, ntz_lit
 from starload.functions.text import clean, clean_or
-from starload.operators.keys import assign_keys, fact_bucket
+from starload.operators.keys import assign_keys, with_day_parts
 from starload.operators.lookups import (
     asof_segments,
     closed_interval_segments,
@@ -153,14 +153,15 @@ def _usage_measures(feeds: DataFrame) -> DataFrame:
 
 
 def number_facts(df: DataFrame, start: int, order: list[str], day: str) -> DataFrame:
+    """Number facts day by day; a day is cut into as many parts as its counted rows need."""
     return assign_keys(
-        df,
+        with_day_parts(df, day),
         key="id_hecho",
         order_by=[F.col(c) for c in order],
-        bucket=fact_bucket(F.col(day), *[F.col(c) for c in order]),
+        bucket=F.struct(day, F.pmod(F.xxhash64(*order), "__parts").alias("part")),
         start=start,
         key_type="long",
-    )
+    ).drop("__parts")
 
 
 _USAGE_ORDER = ["feed", "id_registro", "fecha_registro"]

@@ -50,6 +50,10 @@ def _stored(spark: SparkSession, name: str, table: DataFrame, aside: DataFrame |
     return read_table(spark, where, name)
 
 
+def _refreshed(spark: SparkSession, name: str, result: dims_.RefreshResult) -> DataFrame:
+    return _stored(spark, name, result.table, result.quarantine)
+
+
 # ----------------------------------------------------------------- star reports
 
 
@@ -113,27 +117,27 @@ def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def operator_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims_.operator_dimension_load(Sources(spark, source_dir)).table
+    return _stored(spark, "dim_operador", *dims_.operator_dimension_load(Sources(spark, source_dir))[:2])
 
 
 def tariff_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims_.tariff_dimension_load(Sources(spark, source_dir)).table
+    return _stored(spark, "dim_tarifa", *dims_.tariff_dimension_load(Sources(spark, source_dir))[:2])
 
 
 def rate_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims_.rate_dimension_load(Sources(spark, source_dir)).table
+    return _stored(spark, "dim_tasa_cambio", *dims_.rate_dimension_load(Sources(spark, source_dir))[:2])
 
 
 def operator_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims_.operator_dimension_refresh(Sources(spark, source_dir)).table
+    return _refreshed(spark, "dim_operador", dims_.operator_dimension_refresh(Sources(spark, source_dir)))
 
 
 def tariff_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims_.tariff_dimension_refresh(Sources(spark, source_dir)).table
+    return _refreshed(spark, "dim_tarifa", dims_.tariff_dimension_refresh(Sources(spark, source_dir)))
 
 
 def rate_dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims_.rate_dimension_refresh(Sources(spark, source_dir)).table
+    return _refreshed(spark, "dim_tasa_cambio", dims_.rate_dimension_refresh(Sources(spark, source_dir)))
 
 
 def latest_rate_per_pair(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,12 +289,12 @@ def _dims_at(s: Sources, day: _dt.date | None) -> Dims:
 
 def usage_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    return usage_fact_rows(s, _dims_at(s, None)).table
+    return _stored(spark, "fact_roaming", *usage_fact_rows(s, _dims_at(s, None))[:2])
 
 
 def shipment_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
-    return shipment_fact_rows(s, Dims(dims_.operator_dimension_load(s).table)).table
+    return _stored(spark, "fact_envio_tap", *shipment_fact_rows(s, Dims(dims_.operator_dimension_load(s).table))[:2])
 
 
 def _refreshed_dims(s: Sources, base: Dims, day: _dt.date = _dt.date(2024, 4, 1)) -> Dims:
@@ -308,7 +312,7 @@ def usage_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     state = usage_fact_rows(s, base, registered_before=_dt.date(2024, 3, 1)).table
     refreshed, progress = run_concurrently(lambda: _refreshed_dims(s, base), lambda: load_progress(state, "sk_fecha"))
     res, _ = usage_fact_increment(s, state, refreshed, _dt.date(2024, 4, 1), progress)
-    return res.table
+    return _stored(spark, "fact_roaming", res.table, res.quarantine)
 
 
 def shipment_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +324,7 @@ def shipment_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: load_progress(state, "sk_fecha_creacion"),
     )
     res, _ = shipment_fact_increment(s, state, Dims(refreshed), _dt.date(2024, 4, 1), progress)
-    return res.table
+    return _stored(spark, "fact_envio_tap", res.table, res.quarantine)
 
 
 _USAGE_REPLAY_TABLES = ["byte_gprs_sv", "byte_portal_sv", "byte_camel_sv", "operadores", "pais", "tarifas", "tasa_de_cambio"]

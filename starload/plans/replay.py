@@ -42,16 +42,19 @@ def _stepwise(
     state_dir: str,
     name: str,
     days: Sequence[_dt.date],
-    first: Callable[[_dt.date], DataFrame],
-    step: Callable[[DataFrame, _dt.date], DataFrame],
+    first: Callable[[_dt.date], D.LoadResult],
+    step: Callable[[DataFrame, _dt.date], D.RefreshResult],
 ) -> DataFrame:
+    """The dimension after the last day; each step also keeps the rows that it set aside, under ``quarantine``."""
     dim = None
     for i, day in enumerate(days):
         path = f"{state_dir.rstrip('/')}/{name}/step={day.isoformat()}"
         if done(path):
             dim = spark.read.parquet(path)
             continue
-        dim = _persist(spark, first(day) if i == 0 else step(dim, day), path)
+        result = first(day) if i == 0 else step(dim, day)
+        _persist(spark, result.quarantine, f"{state_dir.rstrip('/')}/quarantine/{name}/step={day.isoformat()}")
+        dim = _persist(spark, result.table, path)
     return dim
 
 
@@ -69,8 +72,8 @@ def operator_history_replay(sources: Sources, state_dir: str) -> DataFrame:
     days = extract_days(sources, "operadores")
     return _stepwise(
         sources.spark, state_dir, "dim_operador", days,
-        lambda d: D.operator_dimension_load(sources, d, one_row_per_key=True).table,
-        lambda dim, d: D.operator_dimension_refresh_from(dim, sources, d, d).table,
+        lambda d: D.operator_dimension_load(sources, d, one_row_per_key=True),
+        lambda dim, d: D.operator_dimension_refresh_from(dim, sources, d, d),
     )
 
 
@@ -79,8 +82,8 @@ def tariff_history_replay(sources: Sources, state_dir: str) -> DataFrame:
     days = extract_days(sources, "tarifas")
     return _stepwise(
         sources.spark, state_dir, "dim_tarifa", days,
-        lambda d: D.tariff_dimension_load(sources, d).table,
-        lambda dim, d: D.tariff_dimension_refresh_from(dim, sources, d, d).table,
+        lambda d: D.tariff_dimension_load(sources, d),
+        lambda dim, d: D.tariff_dimension_refresh_from(dim, sources, d, d),
     )
 
 
@@ -90,8 +93,8 @@ def rate_history_replay(
     """Load rates started before ``first_day``, then refresh monthly with rates started before each run day."""
     return _stepwise(
         sources.spark, state_dir, "dim_tasa_cambio", [first_day, *run_days],
-        lambda d: D.rate_dimension_load(sources, d).table,
-        lambda dim, d: D.rate_dimension_refresh_from(dim, sources, d, d).table,
+        lambda d: D.rate_dimension_load(sources, d),
+        lambda dim, d: D.rate_dimension_refresh_from(dim, sources, d, d),
     )
 
 

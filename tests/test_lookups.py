@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starload.operators.keys import assign_keys, fact_bucket, text_prefix_bucket
+from starload.operators.keys import assign_keys, text_prefix_bucket, with_day_parts
 from starload.operators.lookups import asof_segments, closed_interval_segments, range_lookup
 
 T = dt.datetime
@@ -65,7 +65,11 @@ def test_assign_keys_is_dense_ordered_and_partition_independent(spark):
         assert [g[2] for g in got] == list(range(1, 501))
 
 
-def test_fact_numbering_is_dense_from_start(spark):
-    df = spark.range(1000).select(F.col("id"), (F.col("id") % 5).cast("int").alias("day"))
-    keyed = assign_keys(df, "n", [F.col("id")], fact_bucket(F.col("day"), F.col("id")), start=11, key_type="long")
-    assert sorted(r.n for r in keyed.collect()) == list(range(11, 1011))
+def test_a_busy_day_is_numbered_in_bounded_parts(spark):
+    day = F.when(F.col("id") < 4000, 3).when(F.col("id") < 4100, 1).otherwise(None)
+    df = with_day_parts(spark.range(4200).select("id", day.alias("day")), "day", rows=100)
+    assert {(r.day, r["__parts"]) for r in df.select("day", "__parts").distinct().collect()} == {(3, 40), (1, 1), (None, 1)}
+    part = F.struct("day", F.pmod(F.xxhash64("id"), "__parts").alias("part"))
+    assert df.groupBy(part).count().agg(F.max("count")).first()[0] < 200
+    keyed = assign_keys(df, "n", [F.col("id")], part, start=11, key_type="long")
+    assert sorted(r.n for r in keyed.collect()) == list(range(11, 4211))

@@ -79,3 +79,20 @@ def test_ingest_writes_what_it_sets_aside(spark, data_dir, tmp_path, monkeypatch
     assert aside.where("reason is not null").count() == log - passed > 0
     queries.usage_feed_ingest(spark, folder)
     assert read_table(spark, str(tmp_path / "usage_feed_ingest"), "quarantine/usage_feed_ingest").count() > 0
+
+
+def test_dimension_jobs_keep_what_they_set_aside(spark, data_dir, tmp_path, monkeypatch):
+    folder, made = str(data_dir / "odd"), []
+
+    def new_folder(_, name):
+        made.append(str(tmp_path / f"{len(made)}-{name}"))
+        return made[-1]
+
+    monkeypatch.setattr(queries, "new_run_dir", new_folder)
+    found = {}
+    for job in ("operator_dimension_refresh", "tariff_dimension_refresh", "rate_dimension_refresh", "usage_fact_load", "shipment_fact_load"):
+        assert getattr(queries, job)(spark, folder).count() > 0
+        name = made[-1].rsplit("-", 1)[1]
+        found[job] = read_table(spark, made[-1], warehouse.quarantine(name))
+        assert found[job].where("reason is null").isEmpty()
+    assert found["usage_fact_load"].count() > 0 and found["operator_dimension_refresh"].count() > 0
