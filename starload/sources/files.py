@@ -35,6 +35,12 @@ def names(folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []
 
 
+def delete(folder: str) -> None:
+    """Remove a folder that the caller has made."""
+    _, fs, at = _opened(folder)
+    fs.delete(at, True)
+
+
 def read_text(path: str) -> str | None:
     """The content of a small file, or None if it does not exist."""
     jvm, fs, at = _opened(path)
