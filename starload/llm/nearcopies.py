@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +25,15 @@ from pyspark.sql import functions as F
 from starload.llm.components import components
 from starload.llm.words import Texts, Words, mix, pieces
 from starload.llm.work import written
+from starload.operators.lookups import sized_broadcast
 
 # Branching steps at which nodes are measured. Unlike texts hardly ever share two steps.
 DEPTHS = (2, 4, 6)
 # Share of the pairs with a similarity of 0.8 that meet in some node, even if all nodes reach the last depth.
 MEETING = 0.9975
 TREES = math.ceil(math.log(1 - MEETING) / math.log(1 - 0.8 ** DEPTHS[-1]))
+# Trees that find the first links; the others compare only what these leave apart.
+FIRST_TREES = 3
 # Texts that are compared with each other in one node at most.
 NODE_SIZE = 100
 # Texts in a block of a family.
@@ -68,6 +70,10 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(of, np.arange(len(texts) + 1)), hashes
 
 
+# Columns with a text's node in each tree, one for each depth.
+NODES = [f"nodes_{depth}" for depth in DEPTHS]
+
+
 def _sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Of each text: n_shingles, a digest of its set, its node in each tree at each depth, and a short sketch."""
 
@@ -89,42 +95,40 @@ def _sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 path = mix(path + steps[:, :, step])
                 if step + 1 in DEPTHS:
                     nodes.append(path)
-            nodes = np.stack(nodes, 2).astype(np.int64, copy=False).view(np.int64)
             binary = lambda rows: pa.array([r.tobytes() for r in rows], pa.binary())
-            by_depth = pa.FixedSizeListArray.from_arrays(pa.array(nodes.ravel()), len(DEPTHS)).cast(pa.list_(pa.int64()))
-            by_tree = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * TREES), by_depth)
+            by_tree = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), TREES).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(n), binary(digest), by_tree, binary((lowest >> np.uint64(40)).astype(np.uint8))],
-                ["id", "n_shingles", "digest", "paths", "sketch"],
+                [batch.column(key), pa.array(n), binary(digest), binary((lowest >> np.uint64(40)).astype(np.uint8)), *map(by_tree, nodes)],
+                ["id", "n_shingles", "digest", "sketch", *NODES],
             )
 
-    schema = "id long, n_shingles long, digest binary, paths array<array<long>>, sketch binary"
+    schema = "id long, n_shingles long, digest binary, sketch binary, " + ", ".join(f"{c} array<long>" for c in NODES)
     return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(run, schema)
 
 
 def _nodes(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Nodes in which at least two texts meet: those of at most NODE_SIZE texts, and those still larger at the last depth.
 
-    Both have node and id; the larger ones also have the node's ``count`` and its smallest id, ``head``.
+    Both have tree, node and id; the larger ones also have the node's ``count`` and its smallest id, ``head``.
     """
-    rows = sketches.select("id", F.explode("paths").alias("path"))
-    found = None
-    for depth in range(len(DEPTHS)):
-        rows = rows.select("id", "path", F.col("path")[depth].alias("node"))
+    rows, found = sketches.select("id", F.posexplode(NODES[0]).alias("tree", "node")), None
+    for depth, nodes in enumerate(NODES):
+        if depth:  # only what lies in large nodes goes further down
+            rows = rows.select("id", "tree").join(sketches.select("id", nodes), "id").select("id", "tree", F.col(nodes)[F.col("tree")].alias("node"))
         held = rows.groupBy("node").agg(F.count("*").alias("count"), F.min("id").alias("head")).where("count > 1")
         rows = written(rows.join(written(held, "node-sizes"), "node"), "nodes")
-        small = rows.where(F.col("count") <= NODE_SIZE).select("node", "id")
+        small = rows.where(F.col("count") <= NODE_SIZE).select("tree", "node", "id")
         found = small if found is None else found.union(small)
         rows = rows.where(F.col("count") > NODE_SIZE)
         if rows.isEmpty():
             return found, None
-    return found, rows.select("node", "id", "count", "head")
+    return found, rows.select("tree", "node", "id", "count", "head")
 
 
 def _parts(large: DataFrame) -> DataFrame:
-    """Large nodes parted at random, anew in every tree, for the first links: (node, id)."""
+    """Large nodes parted at random, anew in every tree, for the first links: (tree, node, id)."""
     part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("count") / NODE_SIZE))
-    return large.select(F.xxhash64("node", part).alias("node"), "id")
+    return large.select("tree", F.xxhash64("node", part).alias("node"), "id")
 
 
 def _alike(nodes: DataFrame, least: float, every_pair: bool) -> DataFrame:
@@ -176,13 +180,16 @@ def _sets(wanted: DataFrame, docs: DataFrame, key: str, text: str, size: int) ->
             sets = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(key), sets], ["id", "set"])
 
-    chosen = docs.select(F.col(key).cast("long").alias(key), text).join(wanted.select(F.col("id").alias(key)), key, "left_semi")
+    # The few keys travel to the texts rather than the texts to them.
+    wanted = sized_broadcast(wanted.select(F.col("id").alias(key)))
+    chosen = docs.select(F.col(key).cast("long").alias(key), text).join(wanted, key, "left_semi")
     return written(chosen.mapInArrow(run, "id long, set array<long>"), "shingle-sets")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, key, text, size)
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    sets = _sets(ids, docs, key, text, size)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
@@ -265,23 +272,29 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     small, large = _nodes(alone)
     small = written(small, "small-nodes")
     marks = alone.select("id", "sketch")
-    least = percent / 100 - 0.12  # over three standard errors of the sketch
+    least = percent / 100 - 0.18  # five standard errors of the sketch
+
+    def in_parts(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+        """Members of nodes that groups do not join yet, with their group."""
+        members = nodes.join(groups, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+        split = members.groupBy("node").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most")
+        return members.join(split.select("node"), "node", "left_semi").join(marks, "id")
 
     nodes = small if large is None else small.union(_parts(large))
-    members = nodes.join(marks, "id").withColumn("part", F.col("id"))
+    members = nodes.where(F.col("tree") < FIRST_TREES).join(marks, "id").withColumn("part", F.col("id"))
     tried = written(_alike(members, least, every_pair=False), "pairs")
     links = written(_confirmed(tried, docs, key, text, size, percent), "links")
     groups = components(links)
-    # What may still link two groups: all other pairs across them.
-    members = small.join(marks, "id").join(groups, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-    rest = written(_alike(members, least, every_pair=True).join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = [] if rest.isEmpty() else [written(_confirmed(rest, docs, key, text, size, percent), "links")]
+    # The other trees link what the first ones left apart; then all other pairs across groups are compared.
+    for chosen, every_pair in ((nodes, False), (small, True)):
+        rest = written(_alike(in_parts(chosen, groups), least, every_pair).join(tried, ["a", "b"], "left_anti"), "pairs")
+        if not rest.isEmpty():
+            links = links.union(written(_confirmed(rest, docs, key, text, size, percent), "links"))
+            groups, tried = components(links), tried.union(rest)
     if large is not None:
         blocks = written(_blocks(large, groups), "family-blocks")
         sets = _sets(blocks.select("id").distinct(), docs, key, text, size)
-        more.append(written(_family_links(blocks, sets, percent), "family-links"))
-    if more:
-        groups = components(reduce(DataFrame.union, more, links))
+        groups = components(links.union(written(_family_links(blocks, sets, percent), "family-links")))
 
     found = written(
         first.join(groups.withColumnRenamed("id", "first"), "first", "left").select(

@@ -82,6 +82,10 @@ def chunks(texts: Texts) -> tuple[np.ndarray, ...]:
     return starts, texts.text_of(starts), words, length
 
 
+# Most places of repeated chunks that are sent to all tasks.
+SHARED_PLACES = 5_000_000
+
+
 def _places(texts: Texts) -> tuple[np.ndarray, ...]:
     """The chunks with their place in their text."""
     starts, of, words, length = chunks(texts)
@@ -148,5 +152,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
             batch = batch.set_column(at, text, pa.array(column, batch.schema.field(at).type))
             yield batch.drop_columns(["__places"]).append_column("removed_words", pa.array(removed))
 
-    joined = docs.join(again, F.col(key).cast("long") == F.col("__id"), "left").drop("__id")
+    # Where few chunks go, their places travel to the texts, not the texts to them.
+    sent = again.agg(F.coalesce(F.sum(F.size("__places")), F.lit(0))).first()[0] <= SHARED_PLACES
+    joined = docs.join(F.broadcast(again) if sent else again, F.col(key).cast("long") == F.col("__id"), "left").drop("__id")
     return joined.mapInArrow(run, T.StructType([*docs.schema, T.StructField("removed_words", T.LongType())]))
