@@ -42,6 +42,9 @@ ASIDE_NAMES = frozenset(
     "footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related reply replies share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Words for what readers wrote, in whatever longer name, and those that say no more than whether a page has any.
+READERS = frozenset("comment comments disqus replies reply".split())
+STATES = frozenset("closed disabled enabled has no open with without".split())
 # Presentation of what only part of a name puts beside the text, as in post-header or comments-open.
 DOUBTFUL = 0.25
 # Share of a node's importance that its presentation has, the content having the rest, and the least importance kept.
@@ -51,7 +54,10 @@ PRESENTATION, LEAST = 0.45, 0.5
 # Fewest texts of a node in a site for its own entropy; below, that of all sites together counts.
 ENOUGH = 20
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+# A quote counts only behind an equals sign. What is never closed reaches to the end, so no place is looked at twice.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(>|\Z)""", re.DOTALL
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _WORD = re.compile(r"[a-z]+")
@@ -67,6 +73,8 @@ def presentation(tag: str, names: str, above: float) -> float:
         return -1.0
     if tag in ("html", "body"):  # their names describe the layout of the page
         return above
+    if any(not READERS.isdisjoint(parts) and STATES.isdisjoint(parts) for parts in map(_WORD.findall, names.split())):
+        return 0.0
     beside = not ASIDE_NAMES.isdisjoint(names.split())
     if (tag in MAIN or names == "main") and not (beside and above != 0.5):
         return 1.0
@@ -103,6 +111,9 @@ def blocks(page: str) -> Iterator[tuple[str, float, str]]:
             break
         held.append(page[at : token.start()])
         at = token.end()
+        if token[2] and not token[4]:  # a tag that never ends is text
+            held.append(token[0])
+            break
         tag = (token[2] or "").lower()
         if not tag or tag in INLINE:
             held.append(" " if tag == "br" else "")

@@ -93,3 +93,20 @@ def test_names_and_repeated_content_are_weighed(spark):
     rows = [(i, "http://a.example/", page.format(i)) for i in range(30)]
     got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Title {i}\nText {i}" for i in range(30)}
+
+
+def test_comments_go_whatever_their_box_is_called(spark):
+    # Made-up pages of one site, whose readers' comments differ as much as its articles.
+    page = (
+        '<div class="page comments-open"><div class="text"><p class="a"">Text {0}</p><p title="x > y">More {0}</p></div>'
+        '<div class="user-comments"><p>I liked {0}</p></div><div id="comments-list"><article class="comment-body"><p>Me too {0}</p></article></div></div>'
+    )
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(40)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}\nMore {i}" for i in range(40)}
+
+
+def test_broken_pages_take_linear_time():
+    for part in ("<a ", "<a b=\"", "<!", "<p x='", "< ", "<a =", "&"):
+        text = "".join(t for _, _, t in pages.blocks("<p>Start</p>" + part * (1_000_000 // len(part))))
+        assert text.startswith("Start")
