@@ -33,7 +33,7 @@ DEPTHS = (2, 4, 6)
 MEETING = 0.9975
 TREES = math.ceil(math.log(1 - MEETING) / math.log(1 - 0.8 ** DEPTHS[-1]))
 # Trees that find the first links; the others compare only what these leave apart.
-FIRST_TREES = 3
+FIRST_TREES = 5
 # Texts that are compared with each other in one node at most.
 NODE_SIZE = 100
 # Texts in a block of a family.
@@ -285,16 +285,18 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     tried = written(_alike(members, least, every_pair=False), "pairs")
     links = written(_confirmed(tried, docs, key, text, size, percent), "links")
     groups = components(links)
-    # The other trees link what the first ones left apart; then all other pairs across groups are compared.
-    for chosen, every_pair in ((nodes, False), (small, True)):
-        rest = written(_alike(in_parts(chosen, groups), least, every_pair).join(tried, ["a", "b"], "left_anti"), "pairs")
-        if not rest.isEmpty():
-            links = links.union(written(_confirmed(rest, docs, key, text, size, percent), "links"))
-            groups, tried = components(links), tried.union(rest)
+    # What may still link two groups: all other pairs across them, in every tree.
+    members = in_parts(small, groups)
+    rest = written(_alike(members, least, every_pair=True).join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = None if rest.isEmpty() else written(_confirmed(rest, docs, key, text, size, percent), "links")
+    links = links if more is None else links.union(more)
     if large is not None:
         blocks = written(_blocks(large, groups), "family-blocks")
         sets = _sets(blocks.select("id").distinct(), docs, key, text, size)
-        groups = components(links.union(written(_family_links(blocks, sets, percent), "family-links")))
+        more = written(_family_links(blocks, sets, percent), "family-links")
+        links = links.union(more)
+    if more is not None and not more.isEmpty():
+        groups = components(links)
 
     found = written(
         first.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
