@@ -28,7 +28,7 @@ from starload.llm.words import joined, pieces
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces whose tokens a worker remembers before it forgets those not met since as many, and the longest that is remembered.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 REMEMBERED_LENGTH = 64
 
 _EMPTY = 1 << 62
