@@ -1,11 +1,13 @@
 """Quality rules on whole texts: fixed limits on repetition, and perplexity bands.
 
-The perplexity is that of a trigram model over the UTF-8 bytes of the texts of
-one language, smoothed by the modified Kneser-Ney method. Spark counts the
-trigrams of all documents; their number is bounded by the bytes there are, not
-by the corpus. A document passes if its perplexity lies between its language's
-lower band, below which texts repeat themselves, and its upper band, above
-which they are not ordinary text.
+Two models judge a text, both counted by Spark over all documents and smoothed
+by the modified Kneser-Ney method. One predicts each UTF-8 byte from the two
+before it and so knows how the words of a language are spelled. A document
+passes if its perplexity by this model lies between its language's lower band,
+below which texts repeat themselves, and its upper band, above which they are
+not ordinary text. The other predicts each word from the one before it. In a
+real text that makes words much likelier than they are alone; where it hardly
+does, for the language, real words stand in no order, and the text is rejected.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.tally import Tally, summed
+from starload.llm.word_order import WordModel, discounts, learn, spoken
 from starload.llm.words import BYTE, SPACE, Texts, Words, mix, pieces, segment_hashes
 from starload.llm.work import written
 
@@ -61,11 +64,7 @@ def count_trigrams(docs: DataFrame, text: str = "text", language: str = "lang")
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
     """What to take off a count of 0, 1, 2, and 3 or more, from how many there are of each."""
-    n1, n2, n3, n4 = (float((counts == i).sum()) for i in range(1, 5))
-    if not (n1 and n2 and n3 and n4):
-        return np.array([0, 0.5, 0.75, 0.9])
-    y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.9, 2.9])
+    return discounts(*(float((counts == i).sum()) for i in range(1, 5)))
 
 
 def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -134,10 +133,9 @@ def _distinct_in_text(of: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     return earlier, any_other
 
 
-def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
+def text_statistics(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     """Of each text: its words, their code points, symbols, repeated lines, and words in repeated windows."""
     n, data = len(texts), texts.data
-    words = Words.of(texts)
     of = np.repeat(np.arange(n), np.diff(texts.offsets))
     per_text = lambda mask: np.bincount(of[mask], minlength=n)
     # Lines start at texts and after line feeds; only those with a word count.
@@ -166,32 +164,40 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def measure(docs: DataFrame, model: TrigramModel, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
-    """Statistics of every whole text, with the bits per byte that the model needs for it.
+def measure(
+    docs: DataFrame, model: TrigramModel, order: WordModel, key: str = "doc_id", text: str = "text", language: str = "lang"
+) -> DataFrame:
+    """Statistics of every whole text, with what the models make of it.
 
     Returns the key, the language, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_bytes scored, and bits (null for texts under three bytes).
+    n_repeat_words, n_bytes scored, bits needed for each of them (null for texts
+    under three bytes), and order_bits, by which a word gets cheaper once the one
+    before it is known (null for texts without words).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model, order))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model, order = shared.value
         for batch in pieces(batches, text):
             texts = Texts.of(batch.column(text))
-            spoken = np.array([model.languages.get(x or "", 0) for x in batch.column(language).to_pylist()], np.int64)
+            words = Words.of(texts)
+            names = np.array([model.languages.get(x or "", 0) for x in batch.column(language).to_pylist()], np.int64)
             grams, of = _trigrams(texts)
             scored = np.bincount(of, minlength=len(texts))
-            total = np.bincount(of, model.log2(spoken[of], grams), len(texts)) if len(of) else np.zeros(len(texts))
+            total = np.bincount(of, model.log2(names[of], grams), len(texts)) if len(of) else np.zeros(len(texts))
             bits = pa.array(-total / np.maximum(scored, 1), mask=scored == 0)
-            columns = {**text_statistics(texts), "n_bytes": scored}
+            columns = {**text_statistics(texts, words), "n_bytes": scored}
+            n = columns["n_words"]
+            saved = np.bincount(words.text, order.saved(words, spoken(batch.column(language))), len(texts))
+            order_bits = pa.array(saved / np.maximum(n, 1), mask=n == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), batch.column(language), *(pa.array(c.astype(np.int64)) for c in columns.values()), bits],
-                [key, language, *columns, "bits"],
+                [batch.column(key), batch.column(language), *(pa.array(c.astype(np.int64)) for c in columns.values()), bits, order_bits],
+                [key, language, *columns, "bits", "order_bits"],
             )
 
     kind = docs.schema[key].dataType.simpleString()
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes"]
-    schema = f"`{key}` {kind}, `{language}` string, {', '.join(f'{n} long' for n in names)}, bits double"
+    schema = f"`{key}` {kind}, `{language}` string, {', '.join(f'{n} long' for n in names)}, bits double, order_bits double"
     return docs.select(key, F.col(language).cast("string").alias(language), text).mapInArrow(run, schema)
 
 
@@ -200,20 +206,28 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
 
     ``base_failed``: under 10 words, or over a fifth of the words lie in
     windows of five that occur again in the text. ``kept``: it did not fail,
-    and its bits per byte are in its language's band: the quartiles, moved out by ``width`` times
-    their distance and by ``slack`` bits over the root of the length, as short texts
-    vary more. Null languages form one of their own. Repeated keys are judged row by row.
+    and both models accept it. Its bits per byte are in its language's band: the
+    quartiles, moved out by ``width`` times their distance and by ``slack`` bits over
+    the root of the length, as short texts vary more. Its order_bits are not below
+    the lower quartile by more than 1.5 times that quartile's distance from the
+    median (copies push the upper one up) and 4 bits over the root of its words.
+    Null languages form one of their own. Repeated keys are judged row by row.
     """
     counted = written(count_trigrams(docs, text, language), "trigrams")
-    measured = written(measure(docs, TrigramModel.of(counted.toArrow()), key, text, language), "text-measures")
-    quartiles = F.percentile_approx("bits", F.array(F.lit(0.25), F.lit(0.75)), F.lit(1000))
-    bands = measured.groupBy(F.col(language).alias("spoken")).agg(quartiles.alias("q"))
-    low, high = F.col("q")[0], F.col("q")[1]
-    out = width * (high - low) + slack / F.sqrt(F.greatest("n_bytes", F.lit(1)))
+    model = TrigramModel.of(counted.toArrow())
+    measured = written(measure(docs, model, learn(docs, text, language), key, text, language), "text-measures")
+    quartiles = lambda c: F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000))
+    # Written, so that Spark knows the size of this table and sends it to all tasks only if it is small.
+    bands = written(measured.groupBy(F.col(language).alias("spoken")).agg(quartiles("bits").alias("q"), quartiles("order_bits").alias("o")), "bands")
+    low, high = F.col("q")[0], F.col("q")[2]
+    root = lambda n: F.sqrt(F.greatest(n, F.lit(1)))
+    out = width * (high - low) + slack / root("n_bytes")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    ordered = F.col("order_bits") >= F.col("least_order")
     return (
         measured.join(bands, F.col(language).eqNullSafe(F.col("spoken")))
         .withColumns({"lower_band": low - out, "upper_band": high + out, "base_failed": failed})
-        .withColumn("kept", ~failed & F.coalesce(F.col("bits").between(F.col("lower_band"), F.col("upper_band")), F.lit(True)))
-        .drop("q", "spoken")
+        .withColumn("least_order", F.col("o")[0] - 1.5 * (F.col("o")[1] - F.col("o")[0]) - 4 / root("n_words"))
+        .withColumn("kept", ~failed & F.coalesce(F.col("bits").between(F.col("lower_band"), F.col("upper_band")) & ordered, F.lit(True)))
+        .drop("q", "o", "spoken")
     )

@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document and whether it passes the limits and its language's perplexity band."""
     return perplexity.judge(table(spark, folder, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "bits", "n_bytes", "lower_band", "upper_band"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "bits", "n_bytes", "lower_band", "upper_band", "order_bits", "least_order"
     )
 
 
