@@ -28,7 +28,9 @@ END = CLASSES - 1  # the end of a text, also what stands before its start
 FREQUENT = CLASSES - ENDINGS - 1
 # Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 1 << 20
-SIZE, LEARNERS, ROUNDS, STEPS, BATCH, NOISE = 32, 4, 3, 400, 1024, 64
+SIZE, ROUNDS, BATCH, NOISE = 32, 3, 256, 64
+# Different triples for each learner, about; a larger corpus has more of them and so more learners.
+PART = 1 << 18
 
 
 def _keys(texts: Texts) -> tuple[Words, np.ndarray]:
@@ -148,21 +150,28 @@ class LogBilinear:
         return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.float32(np.log(10))
 
     def learn(self, triples: np.ndarray, n: np.ndarray, shares: np.ndarray, seed: int) -> LogBilinear:
-        """Tell the counted triples from classes drawn at random, in steps of Adagrad."""
-        rng, ends = np.random.default_rng(seed), np.cumsum(n)
+        """Tell all the counted triples from classes drawn at random, in steps of Adagrad.
+
+        Each triple takes part, frequent ones several times, and all its counts weigh in.
+        """
+        rng, mean = np.random.default_rng(seed), n.mean()
+        times = 1 + (n // mean).astype(np.int64)
+        order = rng.permutation(np.repeat(np.arange(len(n)), times))
+        weights = n / times / mean
         values = [a.copy() for a in self.arrays()]
         context, place, target, bias = values
         moved = [np.full(a.shape, 1e-2) for a in values]
         noise_ends, expected_noise = np.cumsum(shares), np.log(NOISE * shares)
         rows = lambda at, grad: np.bincount((at[:, None] * SIZE + np.arange(SIZE)).ravel(), grad.ravel(), CLASSES * SIZE).reshape(CLASSES, SIZE)
         sigmoid = lambda x: 1 / (1 + np.exp(-x))
-        for _ in range(STEPS):
-            triple = triples[np.searchsorted(ends, rng.random(BATCH) * ends[-1], side="right")]
+        for start in range(0, len(order), BATCH):
+            drawn = order[start : start + BATCH]
+            triple, weight = triples[drawn], weights[drawn]
             second, before, token = triple // CLASSES**2, triple // CLASSES % CLASSES, triple % CLASSES
             noise = np.minimum(np.searchsorted(noise_ends, rng.random(NOISE)), CLASSES - 1)
             guess = context[before] * place[0] + context[second] * place[1]
-            real = 1 - sigmoid((guess * target[token]).sum(1) + bias[token] - expected_noise[token])
-            false = -sigmoid(guess @ target[noise].T + bias[noise] - expected_noise[noise])
+            real = weight * (1 - sigmoid((guess * target[token]).sum(1) + bias[token] - expected_noise[token]))
+            false = -weight[:, None] * sigmoid(guess @ target[noise].T + bias[noise] - expected_noise[noise])
             pull = real[:, None] * target[token] + false @ target[noise]
             gradients = [
                 rows(before, pull * place[0]) + rows(second, pull * place[1]),
@@ -171,7 +180,7 @@ class LogBilinear:
                 np.bincount(token, real, CLASSES) + np.bincount(noise, false.sum(0), CLASSES),
             ]
             for value, square, gradient in zip(values, moved, gradients):
-                gradient = gradient / BATCH
+                gradient = gradient / weight.sum()
                 square += gradient**2
                 value += 0.1 * gradient / np.sqrt(square)
         return LogBilinear(*values)
@@ -192,8 +201,10 @@ def _round(parts: DataFrame, model: LogBilinear, shares: np.ndarray, seed: int)
 
 
 def train(triples: DataFrame) -> LogBilinear:
-    """Learn from counted triples: learners on equal parts of them start each round from their mean."""
-    parts = written(triples.withColumn("learner", F.pmod(F.xxhash64("triple"), F.lit(LEARNERS))), "triples")
+    """Learn from counted triples: learners go through equal parts of them, and start each round from their mean."""
+    counted = written(triples, "triples")
+    learners = counted.count() // PART + 1
+    parts = counted.withColumn("learner", F.pmod(F.xxhash64("triple"), F.lit(learners)))
     shares = np.full(CLASSES, 0.5)
     totals = parts.groupBy((F.col("triple") % CLASSES).alias("token")).agg(F.sum("n")).collect()
     for token, n in totals:
@@ -201,7 +212,7 @@ def train(triples: DataFrame) -> LogBilinear:
     shares /= shares.sum()
     model = LogBilinear.start(shares)
     for turn in range(ROUNDS if totals else 0):
-        model = _round(parts, model, shares, turn * LEARNERS)
+        model = _round(parts, model, shares, turn * learners)
     return model
 
 
