@@ -29,6 +29,10 @@ OWNERS = 3
 # Items that travel together, and documents in a slice: they bound the scores that a bundle carries.
 BUNDLE = 256
 SLICE = 10_000
+# Scores in one row of a bundle: readers hold some thousand rows at once, so rows must stay small.
+ROW_SCORES = 512
+# Contributions of postings to items that are worked out at once.
+CONTRIBUTIONS = 1_000_000
 # Most terms of items that are sent to all tasks, so that other terms need not leave them.
 SHARED_TERMS = 4_000_000
 
@@ -96,6 +100,7 @@ def _numbers(column: pa.ChunkedArray) -> np.ndarray:
 def _visit(bundle: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     """Add an owner's contributions for one bundle in one slice to the scores that it carries.
 
+    One row of ``bundle`` holds its terms, the others the scores, some in each.
     ``later`` is the most that the owners after this one can add to an item.
     A document whose score and that stay below the k-th score so far is left behind.
     """
@@ -107,17 +112,23 @@ def _visit(bundle: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     worth = 1_000_000_000 * times // (1000 * times + 12 * length)
     first = np.searchsorted(term, posted, "left")
     shared = np.searchsorted(term, posted, "right") - first
-    use = np.repeat(first - np.cumsum(shared) + shared, shared) + np.arange(shared.sum())
     every = np.unique(np.concatenate((rows, row)))
     table = np.zeros((len(later), len(every)), np.int64)
     table[items, np.searchsorted(every, rows)] = scores
-    np.add.at(table, (item[use], np.repeat(np.searchsorted(every, row), shared)), factor[use] * np.repeat(worth, shared))
+    column = np.searchsorted(every, row)
+    cuts = np.flatnonzero(np.diff(np.cumsum(shared) // CONTRIBUTIONS, prepend=0))
+    for a, b in zip([0, *cuts], [*cuts, len(shared)]):
+        n = shared[a:b]
+        use = np.repeat(first[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        np.add.at(table, (item[use], np.repeat(column[a:b], n)), factor[use] * np.repeat(worth[a:b], n))
     least = np.ones(len(later), np.int64)
     if len(every) > k:
         least = np.maximum(least, np.partition(table, -k, axis=1)[:, -k] - later)
     items, at = np.nonzero(table >= least[:, None])
-    lists = [pa.array([x]) for x in (items.astype(np.int32), every[at], table[items, at])]
-    return pa.Table.from_arrays([bundle.column("bundle").combine_chunks(), bundle.column("slice").combine_chunks(), *lists], ["bundle", "slice", "items", "rows", "scores"])
+    ends = pa.array(np.append(np.arange(0, len(items), ROW_SCORES), len(items)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (items.astype(np.int32), every[at], table[items, at])]
+    names = [pa.repeat(bundle.column(c)[0], len(ends) - 1) for c in ("bundle", "slice")]
+    return pa.Table.from_arrays([*names, *lists], ["bundle", "slice", "items", "rows", "scores"])
 
 
 def best_documents(
@@ -165,18 +176,18 @@ def best_documents(
     visited = asked.select("term", "bundle", "owner").distinct()
     postings = written(postings.join(visited, "term").withColumn("slice", slice_of), "postings")
 
-    carried = numbered.select("bundle").distinct().withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(-(-n_docs // SLICE) - 1)).cast("array<long>")))
-    for column, kind in (("items", "int"), ("rows", "long"), ("scores", "long")):
-        carried = carried.withColumn(column, F.array().cast(f"array<{kind}>"))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(-(-n_docs // SLICE) - 1)).cast("array<long>"))
+    carried = spark.createDataFrame([], _CARRIED)
     for owner in range(OWNERS):
         own = asked.where(F.col("owner") == owner).groupBy("bundle").agg(F.collect_list(F.struct("number", "term", "factor")).alias("own"))
         # A posting is worth less than a million times its weight.
         later = numbered.join(asked.where(F.col("owner") > owner), ["bundle", "number"], "left")
         later = later.groupBy("bundle", "number").agg(F.coalesce(F.sum("factor") * 1_000_000, F.lit(0)).alias("later"))
         later = later.groupBy("bundle").agg(F.sort_array(F.collect_list(F.struct("number", "later"))).alias("later"))
-        bundles = carried.join(later, "bundle").join(own, "bundle", "left").select(
-            *carried.columns, F.col("later.later").alias("later"), F.col("own.number").alias("item"), F.col("own.term").alias("term"), F.col("own.factor").alias("factor")
-        )
+        bundles = later.join(own, "bundle", "left").select(
+            "bundle", slices.alias("slice"), F.col("later.later").alias("later"),
+            F.col("own.number").alias("item"), F.col("own.term").alias("term"), F.col("own.factor").alias("factor"),
+        ).unionByName(carried, allowMissingColumns=True)
         here = postings.where(F.col("owner") == owner).drop("owner")
         carried = written(
             bundles.groupBy("bundle", "slice").cogroup(here.groupBy("bundle", "slice")).applyInArrow(lambda a, b: _visit(a, b, k), _CARRIED), "scores"

@@ -82,6 +82,28 @@ def test_search_equals_scoring_every_document(spark, odd_docs, no_docs, monkeypa
     assert set(map(tuple, search.best_documents(odd_docs, asked).collect())) == best(odd, [tuple(r) for r in asked.collect()], 20)
 
 
+def test_scores_travel_in_small_rows_and_add_up_within_bounded_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    items, docs, terms = 60, 3000, 40  # every document holds every term, and so does every item
+    lists = {"later": [10**12] * items, "item": np.repeat(np.arange(items), terms), "term": np.tile(np.arange(terms), items), "factor": np.ones(items * terms, int)}
+    asked = {"bundle": pa.array([0, 0]), "slice": pa.array([3, 3])} | {c: pa.array([list(x), None], pa.list_(pa.int64())) for c, x in lists.items()}
+    carried = {c: pa.array([None, [x]], pa.list_(pa.int64())) for c, x in (("items", 5), ("rows", 7), ("scores", 1))}
+    postings = {"row": np.repeat(np.arange(docs), terms), "term": np.tile(np.arange(terms), docs), "times": np.ones(docs * terms, int), "length": np.full(docs * terms, 100)}
+    tracemalloc.start()
+    found = search._visit(pa.table(asked | carried), pa.table(postings), 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6  # all 7.2 million contributions at once take 350 MB
+    assert max(map(len, found["rows"].to_pylist())) <= 1000 and set(found["slice"].to_pylist()) == {3}
+    scores = {(i, r): s for row in found.to_pylist() for i, r, s in zip(row["items"], row["rows"], row["scores"])}
+    worth = terms * (10**9 // 2200)
+    assert scores == {(i, r): worth + ((i, r) == (5, 7)) for i in range(items) for r in range(docs)}
+
+
 def phrase_table(docs, least, top):
     counts, totals = defaultdict(Counter), Counter()
     for group, text in docs:
