@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.tally import Tally, summed
-from starload.llm.word_order import WordModel, discounts, learn, spoken
+from starload.llm.word_order import FrequentPairs, discounts, learn, spoken, with_rare_pairs, word_pairs
 from starload.llm.words import BYTE, SPACE, Texts, Words, mix, pieces, segment_hashes
 from starload.llm.work import written
 
@@ -165,19 +165,19 @@ def text_statistics(texts: Texts, words: Words) -> dict[str, np.ndarray]:
 
 
 def measure(
-    docs: DataFrame, model: TrigramModel, order: WordModel, key: str = "doc_id", text: str = "text", language: str = "lang"
+    docs: DataFrame, model: TrigramModel, order: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang"
 ) -> DataFrame:
-    """Statistics of every whole text, with what the models make of it.
+    """Statistics of every whole text, with what the models make of it; ``order`` is that of word pairs.
 
     Returns the key, the language, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, n_bytes scored, bits needed for each of them (null for texts
     under three bytes), and order_bits, by which a word gets cheaper once the one
     before it is known (null for texts without words).
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, order))
+    shared = docs.sparkSession.sparkContext.broadcast((model, FrequentPairs.of(order)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, order = shared.value
+        model, frequent = shared.value
         for batch in pieces(batches, text):
             texts = Texts.of(batch.column(text))
             words = Words.of(texts)
@@ -187,18 +187,22 @@ def measure(
             total = np.bincount(of, model.log2(names[of], grams), len(texts)) if len(of) else np.zeros(len(texts))
             bits = pa.array(-total / np.maximum(scored, 1), mask=scored == 0)
             columns = {**text_statistics(texts, words), "n_bytes": scored}
-            n = columns["n_words"]
-            saved = np.bincount(words.text, order.saved(words, spoken(batch.column(language))), len(texts))
-            order_bits = pa.array(saved / np.maximum(n, 1), mask=n == 0)
+            pairs = word_pairs(words, spoken(batch.column(language)))[0]
+            each, known = frequent.saved(pairs)
+            saved = np.bincount(words.text, each, len(texts)).astype(float)
+            offsets = np.searchsorted(words.text[~known], np.arange(len(texts) + 1)).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(pairs[~known]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), batch.column(language), *(pa.array(c.astype(np.int64)) for c in columns.values()), bits, order_bits],
-                [key, language, *columns, "bits", "order_bits"],
+                [batch.column(key), batch.column(language), *(pa.array(c.astype(np.int64)) for c in columns.values()), bits, pa.array(saved), rare],
+                [key, language, *columns, "bits", "saved", "rare"],
             )
 
     kind = docs.schema[key].dataType.simpleString()
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes"]
-    schema = f"`{key}` {kind}, `{language}` string, {', '.join(f'{n} long' for n in names)}, bits double, order_bits double"
-    return docs.select(key, F.col(language).cast("string").alias(language), text).mapInArrow(run, schema)
+    schema = f"`{key}` {kind}, `{language}` string, {', '.join(f'{n} long' for n in names)}, bits double, saved double, rare array<long>"
+    found = docs.select(key, F.col(language).cast("string").alias(language), text).mapInArrow(run, schema)
+    order_bits = F.when(F.col("n_words") > 0, F.col("saved") / F.col("n_words"))
+    return with_rare_pairs(found, order).withColumn("order_bits", order_bits).drop("saved")
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", width: float = 0.5, slack: float = 6.0) -> DataFrame:
@@ -215,7 +219,8 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", language: st
     """
     counted = written(count_trigrams(docs, text, language), "trigrams")
     model = TrigramModel.of(counted.toArrow())
-    measured = written(measure(docs, model, learn(docs, text, language), key, text, language), "text-measures")
+    order = written(learn(docs, text, language).select("pair", "n", "bits"), "pair-bits")
+    measured = written(measure(docs, model, order, key, text, language), "text-measures")
     quartiles = lambda c: F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000))
     # Written, so that Spark knows the size of this table and sends it to all tasks only if it is small.
     bands = written(measured.groupBy(F.col(language).alias("spoken")).agg(quartiles("bits").alias("q"), quartiles("order_bits").alias("o")), "bands")

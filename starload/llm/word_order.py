@@ -1,18 +1,18 @@
 """A word pair model of each language, smoothed by the modified Kneser-Ney method.
 
-Spark counts the words of all texts, then which word follows which. Words and
-pairs are named by hashes, and the model keeps those that make up a fixed share
-of the corpus, in sorted arrays: the shares bound their number whatever the
-corpus holds. What the model leaves out is not lost to it: other words of a
-language count as one word, and the counts of other pairs go to what the pair's
-first word gives to any word that may follow.
+Spark counts which word follows which in all texts, and works out for every
+pair by how many bits its second word is likelier after the first than after
+any. Each word and each pair counts as itself, however rare. Words and pairs
+are named by hashes. The most frequent pairs go to all tasks in sorted arrays,
+and the other pairs of a text are joined with the table of all pairs, so the
+result is that of the whole model and no task holds more than a part of it.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.tally import Tally
 from starload.llm.words import Texts, Words, mix, pieces
 from starload.llm.work import written
 
-# A word is kept if it makes up one of this many words of the corpus, a pair likewise; so these are also their largest numbers.
-WORDS, PAIRS = 1 << 18, 1 << 21
-# Words that are not kept share one of these places by their language, as does the start of a text.
-OTHERS = 64
-# A pair's key holds the place of its first word above this bit, and that of its second below.
-SHIFT = 20
-SECOND = (1 << SHIFT) - 1
+# Pairs that make up one of this many words of the corpus go to all tasks; so this is also their largest number.
+PAIRS = 1 << 21
+# Words whose pairs a task counts before it passes them on.
+HELD = 1_000_000
 
 
 def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
@@ -49,90 +45,88 @@ def spoken(languages: pa.Array) -> np.ndarray:
     return numbers[coded.indices.to_numpy()]
 
 
-def _keys(words: Words, language: np.ndarray) -> np.ndarray:
-    """The name of each word within its language."""
-    return mix(words.hash + mix(language + np.uint64(1))[words.text]).view(np.int64)
+def word_pairs(words: Words, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the name of its pair, of the word before it (or of the start of a text) and of itself."""
+    word = mix(words.hash + mix(language + np.uint64(1))[words.text])
+    first = np.concatenate(([True], words.text[1:] != words.text[:-1]))[: len(word)]
+    before = np.where(first, mix(~language)[words.text], np.roll(word, 1))
+    return tuple(x.view(np.int64) for x in ((before << np.uint64(1)) ^ word, before, word))
 
 
-def _pairs(vocabulary: np.ndarray, words: Words, language: np.ndarray) -> np.ndarray:
-    """Each word's place in the vocabulary, with that of the word before it in the text."""
-    keys, other = _keys(words, language), len(vocabulary) + (language % np.uint64(OTHERS)).astype(np.int64)[words.text]
-    if not len(keys):
-        return keys
-    place = other
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
-        place = np.where(vocabulary[at] == keys, at, other)
-    first = np.concatenate(([True], words.text[1:] != words.text[:-1]))
-    before = np.where(first, other, np.concatenate((place[:1], place[:-1])))
-    return (before << SHIFT) | place
+def _counted(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """How often each pair occurs in all texts: (before, word, n)."""
 
-
-def _counted(docs: DataFrame, text: str, language: str, keys_of: Callable[[Words, np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key occurs in all texts: (key, n)."""
+    def sums(held: list) -> pa.RecordBatch:
+        pair, before, word = map(np.concatenate, zip(*held))
+        _, at, n = np.unique(pair, return_index=True, return_counts=True)
+        order = np.argsort(before[at])  # equal values in a row are compressed when they are sent
+        return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (before[at], word[at], n)], ["before", "word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        out = lambda sums: pa.RecordBatch.from_arrays([pa.array(x) for x in sums], ["key", "n"])
+        held, size = [], 0
         for batch in pieces(batches, text):
-            if full := tally.add(keys_of(Words.of(Texts.of(batch.column(text))), spoken(batch.column(language)))):
-                yield out(full)
-        yield out(tally.rest())
-
-    return docs.select(text, language).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            held.append(word_pairs(Words.of(Texts.of(batch.column(text))), spoken(batch.column(language))))
+            size += len(held[-1][0])
+            if size >= HELD:
+                yield sums(held)
+                held, size = [], 0
+        if held:
+            yield sums(held)
+
+    found = docs.select(text, language).mapInArrow(run, "before long, word long, n long")
+    return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
+
+
+def learn(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """The model of all texts, a row for each pair that occurs: (pair, before, word, n, alone, free, bits).
+
+    ``alone`` is the probability of the word after any other, by the different
+    words before it. After ``before``, words that never follow it share ``free``
+    in proportion to that. ``bits`` is what knowing ``before`` saves. A pair that
+    occurs once gives all its count to ``free``: it would only tell a text from itself.
+    """
+    pairs = written(_counted(docs, text, language), "word-pairs")
+    every, *few = pairs.agg(F.count("*"), *[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
+    off, n = discounts(*few), F.col("n")
+    taken = F.when(n == 1, F.lit(1.0)).when(n == 2, F.lit(float(off[2]))).otherwise(F.lit(float(off[3])))
+    before = pairs.groupBy("before").agg(F.sum("n").alias("count"), (F.sum(taken) / F.sum("n")).alias("free"))
+    word = pairs.groupBy("word").agg((F.count("*") / F.lit(float(max(every, 1)))).alias("alone"))
+    bits = F.log2((n - taken) / (F.col("count") * F.col("alone")) + F.col("free"))
+    # Written, so that Spark knows the sizes of these tables and moves the pairs only if they are large.
+    known = pairs.join(written(before, "words-before"), "before").join(written(word, "words-alone"), "word")
+    pair = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
+    return known.select(pair.alias("pair"), "before", "word", "n", "alone", "free", bits.cast("float").alias("bits"))
 
 
 @dataclass
-class WordModel:
-    """Log probabilities of kept pairs by their sorted keys, and what gives those of all others."""
+class FrequentPairs:
+    """The sorted names of pairs, and their bits."""
 
-    vocabulary: np.ndarray
     pairs: np.ndarray
-    log_kept: np.ndarray
-    log_free: np.ndarray
-    log_word: np.ndarray
-
-    def log2(self, keys: np.ndarray) -> np.ndarray:
-        """The log probability of each pair's second word after its first."""
-        out = self.log_free[keys >> SHIFT] + self.log_word[keys & SECOND]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            out = np.where(self.pairs[at] == keys, self.log_kept[at], out)
-        return out
-
-    def saved(self, words: Words, language: np.ndarray) -> np.ndarray:
-        """By how many bits each word is likelier after the one before it than after any."""
-        keys = _pairs(self.vocabulary, words, language)
-        return self.log2(keys) - self.log_word[keys & SECOND]
-
-
-def learn(docs: DataFrame, text: str = "text", language: str = "lang") -> WordModel:
-    """The model of all texts. A pair that occurs once is never kept: it would only tell a text from itself."""
-    words = written(_counted(docs, text, language, _keys), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    least = lambda most: max(2, math.ceil(total / most))
-    vocabulary = np.sort(words.where(F.col("n") >= least(WORDS)).select("key").toArrow()["key"].to_numpy())
-    pairs = written(_counted(docs, text, language, lambda words, language: _pairs(vocabulary, words, language)), "word-pairs")
-    off = discounts(*pairs.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first())
-    n, size = F.col("n"), len(vocabulary) + OTHERS
-    taken = F.when(n < least(PAIRS), n.cast("double")).when(n == 2, F.lit(float(off[2]))).otherwise(F.lit(float(off[3])))
-
-    def by_place(place, *sums) -> list[np.ndarray]:
-        found = pairs.groupBy(place.alias("place")).agg(*[s.cast("double").alias(f"s{i}") for i, s in enumerate(sums)]).toArrow()
-        out = np.zeros((len(sums), size))
-        out[:, found["place"].to_numpy()] = [found[f"s{i}"].to_numpy() for i in range(len(sums))]
-        return list(out)
-
-    count, freed = by_place(F.shiftright("key", SHIFT), F.sum("n"), F.sum(taken))
-    # A word that may follow anything counts by the different words before it; one more keeps all possible.
-    (kinds,) = by_place(F.col("key").bitwiseAND(SECOND), F.count("*"))
-    word = (kinds + 1) / (kinds + 1).sum()
-    free = np.divide(freed, count, out=np.ones(size), where=count > 0)
-    kept = pairs.where(n >= least(PAIRS)).toArrow()
-    keys, counts = kept["key"].to_numpy(), kept["n"].to_numpy()
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    before = keys >> SHIFT
-    seen = (counts - off[np.minimum(counts, 3)]) / count[before] + free[before] * word[keys & SECOND]
-    narrow = lambda x: np.log2(np.maximum(x, 1e-12)).astype(np.float32)
-    return WordModel(vocabulary, keys, narrow(seen), narrow(free), narrow(word))
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, model: DataFrame) -> FrequentPairs:
+        """The most frequent pairs of a model."""
+        total = model.agg(F.sum("n")).first()[0] or 0
+        found = model.where(F.col("n") >= math.ceil(total / PAIRS)).select("pair", "bits").toArrow()
+        pairs = found["pair"].to_numpy()
+        order = np.argsort(pairs)
+        return cls(pairs[order], found["bits"].to_numpy()[order])
+
+    def saved(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of each of these pairs, 0 if it is not among the frequent ones, and whether it is."""
+        if not len(self.pairs):
+            return np.zeros(len(pairs)), np.zeros(len(pairs), bool)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        known = self.pairs[at] == pairs
+        return np.where(known, self.bits[at], 0), known
+
+
+def with_rare_pairs(measured: DataFrame, model: DataFrame) -> DataFrame:
+    """Add to ``saved`` the bits of the pairs that each row lists in ``rare``, which is dropped."""
+    rows = written(measured.withColumn("__row", F.monotonically_increasing_id()), "frequent-pairs")
+    rare = rows.select("__row", F.explode("rare").alias("pair"))
+    more = rare.join(model.select("pair", "bits"), "pair").groupBy("__row").agg(F.sum("bits").alias("__more"))
+    added = rows.drop("rare").join(more, "__row", "left").withColumn("saved", F.col("saved") + F.coalesce("__more", F.lit(0.0)))
+    return added.drop("__row", "__more")

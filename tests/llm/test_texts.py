@@ -98,17 +98,33 @@ def test_texts_with_shuffled_words_are_rejected(spark):
     assert len(kept & set(range(300))) >= 294 and not kept & set(range(300, 320))
 
 
-def test_word_pair_probabilities_sum_to_one(spark, odd_docs, no_docs, monkeypatch):
-    import numpy as np
-
+def test_word_pair_probabilities_sum_to_one(spark, odd_docs, no_docs):
     texts = ["the cat sat on the mat and the rat sat on the cat", "the cat and the rat sat", None, "a rat"]
     docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
-    monkeypatch.setattr(word_order, "PAIRS", 8)  # pairs that occur less than three times are left out
-    for model in (word_order.learn(docs), word_order.learn(odd_docs), word_order.learn(no_docs)):
-        size = len(model.log_word)
-        for before in range(size):
-            after = model.log2((before << word_order.SHIFT) | np.arange(size))
-            assert abs(np.exp2(after.astype(float)).sum() - 1) < 1e-4
+    for model, size in ((word_order.learn(docs), 8), (word_order.learn(odd_docs), None), (word_order.learn(no_docs), 0)):
+        rows = model.collect()
+        alone = {r.word: r.alone for r in rows}
+        assert size in (None, len(alone))  # every word is one of its own, also if it occurs once
+        after = {}
+        for r in rows:
+            after.setdefault(r.before, (r.free, {}))[1][r.word] = r.alone * 2**r.bits
+        everything = sum(alone.values())
+        for free, seen in after.values():
+            unseen = everything - sum(alone[w] for w in seen)
+            assert abs(sum(seen.values()) + free * unseen - 1) < 1e-4
+
+
+def test_rare_word_pairs_count_like_frequent_ones(spark, odd_docs, monkeypatch):
+    draw = random.Random(4)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(draw.randrange(80))) for _ in range(120)]
+    docs = spark.createDataFrame([(i % 100, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for each, told in ((docs, True), (odd_docs, False)):  # no pair of the odd ones occurs twice
+        found = []
+        for pairs in (1 << 21, 50, 1):  # all pairs are sent to the tasks, some, and none
+            monkeypatch.setattr(word_order, "PAIRS", pairs)
+            rows = perplexity.judge(each).select("doc_id", "n_words", "order_bits", "kept").collect()
+            found.append(sorted((r.doc_id, r.n_words, round(r.order_bits or 0, 4), r.kept) for r in rows))
+        assert found[0] == found[1] == found[2] and any(x[2] for x in found[0]) == told
 
 
 def brute_components(texts, size, percent):
