@@ -29,6 +29,7 @@ from starload.operators.lookups import (
     closed_interval_segments,
     known_rows,
     lookup_key,
+    materialize,
     range_lookup,
     version_lookup,
 )
@@ -195,7 +196,7 @@ def usage_fact_rows(
     ``keep_all`` every row is keyed and returned uncast, before quarantine.
     """
     staged = _usage_measures(usage_feeds(sources, registered_before))
-    staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"]))
+    staged = staged.withColumn("reason", first_violation("fact_roaming", ["sk_fecha", "volumen_kb", "duracion_min", "monto_sdr", "monto_local_usd"], skip=["NOT_NULL"], real_days=True))
     passed = staged.drop("reason") if keep_all else staged.where(F.col("reason").isNull()).drop("reason")
     if with_ids and not keep_all:
         passed = number_facts(passed, 1, _USAGE_ORDER, "sk_fecha")
@@ -269,10 +270,12 @@ def new_usage_facts(feeds: DataFrame, dims: Dims, first_id: int, with_origin: bo
 
     Keys use the raw operator id and the dimension version valid on the event
     day; the rate is the SDR-to-USD row whose closed interval holds the event
-    time. ``with_origin`` adds the columns of USAGE_ORIGIN.
+    time. ``with_origin`` adds the columns of USAGE_ORIGIN. The checked rows
+    are stored first: numbering counts them twice, and each count would search
+    all feeds for the few rows that are new.
     """
     staged = _usage_measures(feeds)
-    staged = staged.withColumn("reason", first_violation("fact_roaming", _USAGE_CHECKED, skip=["NOT_NULL"]))
+    staged = materialize(staged.withColumn("reason", first_violation("fact_roaming", _USAGE_CHECKED, skip=["NOT_NULL"], real_days=True)))
     passed = number_facts(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _USAGE_ORDER, "sk_fecha")
     day = F.to_date("fecha_hora")
     keyed = version_lookup(passed, F.col("id_operador"), day, dims.operador, "nk_id_operador", "sk_operador",
@@ -342,7 +345,7 @@ def shipment_fact_rows(
         F.coalesce("intento_transmision", F.lit(0)).alias("intento_transmision"),
         F.lit(1).alias("cantidad_envios"),
     )
-    staged = staged.withColumn("reason", first_violation("fact_envio_tap", _SHIP_CHECKED, skip=["NOT_NULL"]))
+    staged = staged.withColumn("reason", first_violation("fact_envio_tap", _SHIP_CHECKED, skip=["NOT_NULL"], real_days=True))
     passed = staged.drop("reason") if keep_all else staged.where(F.col("reason").isNull()).drop("reason")
     if with_ids and not keep_all:
         passed = number_facts(passed, 1, _SHIP_ORDER, "sk_fecha_creacion")
@@ -380,7 +383,7 @@ def shipment_fact_increment(
         F.coalesce("intento_transmision", F.lit(1)).alias("intento_transmision"),
         F.lit(1).alias("cantidad_envios"),
     )
-    staged = staged.withColumn("reason", first_violation("fact_envio_tap", _SHIP_CHECKED, skip=["NOT_NULL"]))
+    staged = staged.withColumn("reason", first_violation("fact_envio_tap", _SHIP_CHECKED, skip=["NOT_NULL"], real_days=True))
     passed = number_facts(staged.where(F.col("reason").isNull()).drop("reason"), first_id, _SHIP_ORDER, "sk_fecha_creacion")
     keyed = version_lookup(passed, F.col("id_operador"), F.to_date("fecha_creacion"), dims.operador, "nk_id_operador",
                            "sk_operador", "fecha_inicio_vigencia", "fecha_fin_vigencia")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.quality import first_violation
 from starload.plans import quarantine, repairs, replay, warehouse
+from starload.plans.facts import usage_fact_increment
 from starload.plans.star import TABLES, read_star
 from starload.sources import Sources
 from starload.sources.readers import rebuilt
@@ -37,6 +38,14 @@ def totals(facts):
     return facts.agg(F.count("*"), F.countDistinct("id_hecho"), *[F.sum(c) for c in ("monto_sdr", "volumen_kb", "id_hecho", "sk_tasa")]).first()
 
 
+def test_an_increment_reads_the_feeds_once(sources, replayed):
+    """Numbering, lookups and the quarantine work on the new rows as stored, not on the feeds again."""
+    result, _ = usage_fact_increment(sources, None, replayed.dims, RUN_DAYS[0])
+    assert result.table.count() > 0
+    for rows in (result.table, result.quarantine):
+        assert not [name for name in rows.inputFiles() if "byte_" in name]
+
+
 def test_late_records_are_appended_once(spark, sources, replayed, fact):
     late = replay.late_usage(sources, RUN_DAYS)
     before = manifest(fact)[repairs.FACT]
