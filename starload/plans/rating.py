@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.config import UNKNOWN_KEY
-from starload.operators.dedup import pick_per_key
+from starload.operators.dedup import first_registered
 from starload.operators.lookups import asof_segments, known_rows, range_lookup, sized_broadcast, version_lookup
 from starload.sources.readers import Sources
 from starload.sources.schemas import USAGE_FEEDS
@@ -25,7 +25,7 @@ def charged_records(sources: Sources) -> DataFrame:
             quantity.cast("decimal(14,2)").alias("quantity"), "monto_sdr", "fecha_registro",
         )
         rows = part if rows is None else rows.unionByName(part)
-    return pick_per_key(rows, ["feed", "id_registro"], [F.col("fecha_registro")], highest=False)
+    return first_registered(rows)
 
 
 def exact_ratio(a: Column, b: Column, divisor: Column) -> Column:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.config import FACT_GROUP_ROWS
 from starload.functions.dates import month_key
 from starload.functions.text import clean
 from starload.operators.dedup import pick_per_key
 from starload.plans.shipments import shipment_file_latest_state
 from starload.plans.source_reports import deduplicated_usage
 from starload.sources.readers import Sources
+from starload.sources.schemas import USAGE_FEEDS
 from starload.sources.sinks import publish, read_table, write_part
 
 
@@ -69,14 +73,19 @@ def tap_record_reconciliation(sources: Sources) -> DataFrame:
 
     The first problem that applies: ``NO_USAGE`` (billed without a record),
     ``NOT_BILLED``, ``BILLED_TWICE`` (in several files), ``AMOUNT_DIFFERS``.
-    Missing amounts count as 0.
+    Missing amounts count as 0. Records and billed lines are dealt by record
+    into as many parts as their counted rows need, so that each is compared
+    within one task of bounded size.
     """
     record = ["feed", "id_registro"]
-    usage = deduplicated_usage(sources).select(
+    tables = [table for _, table, _, _ in USAGE_FEEDS] + ["byte_tap_detalle"]
+    parts = math.ceil(sum(sources.table(t).count() for t in tables) / FACT_GROUP_ROWS) or 1
+    usage = deduplicated_usage(sources, parts).select(
         *record, clean("id_operador").alias("id_operador"), F.col("monto_sdr").alias("usage_sdr"), F.lit(True).alias("used")
     )
     delivered = shipment_file_latest_state(sources).where("final_status = 'ENV'").select("nombre_archivo")
-    lines = sources.table("byte_tap_detalle").withColumnRenamed("origen", "feed").join(delivered, "nombre_archivo", "left_semi").distinct()
+    details = sources.table("byte_tap_detalle").withColumnRenamed("origen", "feed")
+    lines = details.join(delivered, "nombre_archivo", "left_semi").repartition(parts, *record).distinct()
     per_file = lines.groupBy(*record, "nombre_archivo").agg(F.sum("monto_sdr").alias("billed"))
     billed = per_file.groupBy(*record).agg(F.sum("billed").alias("billed_sdr"), F.count("*").alias("n_files"))
     zero = F.lit(0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import ntz_lit, wall_micros
 from starload.functions.text import clean
-from starload.operators.dedup import pick_per_key, row_digest
+from starload.operators.dedup import first_registered, pick_per_key, row_digest
 from starload.operators.lookups import sized_broadcast
 from starload.plans.dimensions import latest_extract
 from starload.plans.facts import usage_feeds
@@ -25,13 +25,16 @@ from starload.sources.schemas import USAGE_FEEDS
 _SPAN = (_dt.datetime(2024, 1, 1), _dt.datetime(2024, 7, 1))
 
 
-def deduplicated_usage(sources: Sources) -> DataFrame:
-    """One row per (feed, record id): the first-registered row, with its number of copies."""
+def deduplicated_usage(sources: Sources, parts: int | None = None) -> DataFrame:
+    """One row per (feed, record id): the first-registered row, with its number of copies.
+
+    ``parts`` sets into how many partitions records are dealt.
+    """
     feeds = usage_feeds(sources).select(
         "feed", "id_registro", "id_operador", "id_tarifa_aplicada", "fecha_hora", "monto_sdr", "monto_local_usd",
         "fecha_registro",
     )
-    return pick_per_key(feeds, ["feed", "id_registro"], [F.col("fecha_registro")], highest=False, count_as="n_copies")
+    return first_registered(feeds, count_as="n_copies", parts=parts)
 
 
 def _in_span(df: DataFrame, t: str = "fecha_hora") -> DataFrame:

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starload.functions import clean, clean_or, date_key, recode, strip_only
+from starload.operators.dedup import first_registered
 from starload.plans.dimensions import calendar_dimension
 
 
@@ -61,3 +62,13 @@ def test_wall_clock_durations_ignore_the_session_time_zone(spark):
         assert (row.minutes, row.on_or_after) == (50, True)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_usage_records_are_sorted_only_in_their_own_task(spark):
+    rows = spark.createDataFrame(
+        [("GPRS", 1, "late", 2), ("GPRS", 1, "first", 1), ("CAMEL", 1, "other", 3)], "feed string, id_registro long, v string, fecha_registro int"
+    )
+    kept = first_registered(rows, count_as="n")
+    assert sorted(map(tuple, kept.collect())) == [("CAMEL", 1, "other", 3, 1), ("GPRS", 1, "first", 1, 2)]
+    before_shuffle = kept._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle

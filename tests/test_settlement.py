@@ -57,3 +57,10 @@ def test_records_billed_wrongly_are_found(sources):
         (5, "NOT_BILLED", "XX", 7, 0, 0),
         (9, "NO_USAGE", None, 0, 3, 1),
     ]
+
+
+def test_more_records_are_compared_in_more_tasks(sources, monkeypatch):
+    monkeypatch.setattr(settlement, "FACT_GROUP_ROWS", 5)  # 5 usage rows and 7 billed lines
+    found = settlement.tap_record_reconciliation(sources)
+    assert found.rdd.getNumPartitions() == 3
+    assert found.count() == 4
