@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import clean, clean_or, date_key, recode, strip_only
 from starload.operators.dedup import first_registered
+from starload.operators.quality import first_violation
 from starload.plans.dimensions import calendar_dimension
 
 
@@ -64,6 +65,15 @@ def test_wall_clock_durations_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_amounts_are_out_of_range_where_the_cast_overflows(spark):
+    amounts = ["999998", "999999.99994", "999999.99995", "1000000", "-999999.99994", "-999999.99995", None]
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "id int, a string")
+    checked = rows.select("id", F.col("a").cast("decimal(14,5)").alias("monto_sdr")).withColumn(
+        "reason", first_violation("fact_roaming", ["monto_sdr"], skip=["NOT_NULL"])
+    )
+    assert [r.id for r in checked.where("reason = 'OUT_OF_RANGE'").orderBy("id").collect()] == [2, 3, 5]
+
+
 def test_usage_records_are_sorted_only_in_their_own_task(spark):
     rows = spark.createDataFrame(
         [("GPRS", 1, "late", 2), ("GPRS", 1, "first", 1), ("CAMEL", 1, "other", 3)], "feed string, id_registro long, v string, fecha_registro int"
