@@ -236,7 +236,7 @@ def high_water_mark_df(fact: DataFrame, date_key_col: str, table_name: str) -> D
     ).select(F.lit(table_name).alias("table_name"), "high_water_mark")
 
 
-def _day_after_mark(mark: int) -> _dt.datetime:
+def day_after_mark(mark: int) -> _dt.datetime:
     if mark < 19000101:
         return _dt.datetime(1, 1, 1)
     d = _dt.datetime.strptime(str(mark), "%Y%m%d") + _dt.timedelta(days=1)
@@ -308,7 +308,7 @@ def usage_fact_increment(
     largest id) when already known.
     """
     mark, top = progress or load_progress(fact, "sk_fecha")
-    feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= ntz_lit(_day_after_mark(mark)))
+    feeds = usage_feeds(sources, registered_before).where(F.col("fecha_hora") >= ntz_lit(day_after_mark(mark)))
     return new_usage_facts(feeds, dims, top + 1, with_origin), mark
 
 
@@ -369,7 +369,7 @@ def shipment_fact_increment(
     mark, top = progress or load_progress(fact, "sk_fecha_creacion")
     first_id = top + 1
     log = shipment_log(sources, registered_before).where(
-        F.col("fecha_creacion") >= ntz_lit(_day_after_mark(mark))
+        F.col("fecha_creacion") >= ntz_lit(day_after_mark(mark))
     )
     staged = log.select(
         *_SHIP_ORDER,

@@ -72,6 +72,18 @@ def test_late_records_are_appended_once(spark, sources, replayed, fact):
     assert manifest(fact) == after
 
 
+def test_the_search_for_late_records_runs_once(spark, sources, replayed, fact):
+    late, found = replay.late_usage(sources, RUN_DAYS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    repairs.append_late_usage(late.mapInArrow(counted, late.schema), fact, replayed.dims)
+    assert found.value == late.count() > 0
+
+
 def test_a_late_record_is_looked_for_among_its_day_only(spark, fact):
     plan = read_table(spark, fact, repairs.FACT).where(F.col("sk_fecha").isin([20240105])).select(*RECORD)
     shown = plan._jdf.queryExecution().toString()
